@@ -41,6 +41,15 @@ def strip_white_space(text: Column) -> Column:
     return F.regexp_replace(text, _STRIP, "")
 
 
+def strip_record_text(line: Column) -> Column:
+    """``strip_white_space`` for record lines; a line already framed by braces is returned as is.
+
+    Almost every line starts with ``{`` and ends with ``}``, and the prefix and suffix tests are far
+    cheaper than a Unicode regular expression over a long line.
+    """
+    return F.when(line.startswith("{") & line.endswith("}"), line).otherwise(strip_white_space(line))
+
+
 def parse_record(stripped: Column) -> Column:
     """A struct of the six raw fields as variants, plus the corrupt-record marker."""
     return F.from_json(stripped, RECORD_SCHEMA, RECORD_OPTIONS)
@@ -48,7 +57,8 @@ def parse_record(stripped: Column) -> Column:
 
 def is_single_object(stripped: Column, record: Column) -> Column:
     """True when the stripped text is exactly one JSON object and it parsed cleanly."""
-    neutral = F.regexp_replace(stripped, _NON_NUMERIC_NUMBERS, " 0 ")
+    has_words = stripped.contains("NaN") | stripped.contains("Infinity")
+    neutral = F.when(has_words, F.regexp_replace(stripped, _NON_NUMERIC_NUMBERS, " 0 ")).otherwise(stripped)
     one_value = F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2
     return F.coalesce(
         stripped.startswith("{")

@@ -22,9 +22,9 @@ _PRICE_RUN = rf"(?U)[0-9](?:[0-9{WHITE_SPACE_CLASS}]*[0-9])?"
 
 def extract_price(raw_price: Column) -> Column:
     """The price in ``raw_price`` as a double, or NULL when there is none."""
-    run = F.regexp_extract(raw_price, _PRICE_RUN, 0)
-    digits = F.regexp_replace(run, " ", "")
-    return F.when((run != "") & digits.rlike("^[0-9]+$"), digits.cast("double"))
+    digits = F.regexp_replace(F.regexp_extract(raw_price, _PRICE_RUN, 0), " ", "")
+    # An empty run (no digit) or one with other white space left in it fails the strict cast.
+    return F.when(digits.rlike("^[0-9]+$"), digits).try_cast("double")
 
 
 def price_per_square_meter(price: Column, living_area: Column) -> Column:

@@ -23,7 +23,7 @@ from domus.functions.json_fields import (
     json_area,
     json_string,
     parse_record,
-    strip_white_space,
+    strip_record_text,
 )
 from domus.functions.prices import extract_price, price_per_square_meter
 from domus.schema import RAW_FIELDS
@@ -41,15 +41,15 @@ def scan_records(lines: DataFrame) -> DataFrame:
 
     Field values are NULL on lines that are not one object. Dates are not normalised here.
     """
-    stripped = lines.withColumn("_text", strip_white_space(F.col("line")))
+    stripped = lines.withColumn("_text", strip_record_text(F.col("line")))
     parsed = stripped.withColumn("_rec", parse_record(F.col("_text")))
-    obj = is_single_object(F.col("_text"), F.col("_rec"))
+    checked = parsed.withColumn("is_object", is_single_object(F.col("_text"), F.col("_rec")))
     fields: list[Column] = []
     for name in RAW_FIELDS:
         value = F.col("_rec").getField(name)
         typed = json_area(value) if name == "living_area" else json_string(value)
-        fields.append(F.when(obj, typed).alias(name))
-    return parsed.select(*lines.columns, obj.alias("is_object"), *fields)
+        fields.append(F.when(F.col("is_object"), typed).alias(name))
+    return checked.select(*lines.columns, "is_object", *fields)
 
 
 def first_invalid_field(scanned: DataFrame) -> Column:
@@ -68,8 +68,7 @@ def positive(c: Column) -> Column:
 def derive_and_reason(df: DataFrame, *, invalid: Column, malformed: Column | None = None) -> DataFrame:
     """Add ``price``, ``price_per_square_meter``, the normalised date and ``reject_reason``."""
     area = F.col("living_area")
-    price = extract_price(F.col("raw_price"))
-    with_price = df.withColumn("price", price)
+    with_price = df.withColumn("price", extract_price(F.col("raw_price")))
     ratio = F.when(area > 0, price_per_square_meter(F.col("price"), area))
     with_ratio = with_price.withColumn("price_per_square_meter", ratio)
     reason = (

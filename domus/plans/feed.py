@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from domus.operators.dedup import first_per_key
+from domus.operators.layout import spread_small_input
 from domus.operators.parse import accepted, rejected, tag_feed
 from domus.schema import CLEAN_COLUMNS
 
@@ -19,11 +20,17 @@ POSITION = ("line_id", "file_name", "line_no", "file_modified_at")
 
 def tagged_lines(lines: DataFrame, *, keep_line: bool = True) -> DataFrame:
     """Every line with position, clean fields and ``reject_reason``; the raw text only on rejects."""
-    tagged = tag_feed(lines.select(*POSITION, "line"))
+    tagged = tag_feed(spread_small_input(lines.select(*POSITION, "line")))
     cols = [*POSITION, *CLEAN_COLUMNS, "reject_reason"]
     if keep_line:
         cols.append(F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"))
-    return tagged.select(*cols)
+    # Observing the outcome also keeps later filters on it above the parse: a filter pushed below
+    # the projections would inline the whole derivation into one condition, evaluated per reference.
+    return tagged.select(*cols).observe(
+        "feed_lines_tagged",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
+    )
 
 
 def clean_rows(tagged: DataFrame) -> DataFrame:

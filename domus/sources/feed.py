@@ -20,13 +20,15 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(table_path(tables_dir, "feed_lines"))
 
 
-def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
+def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True, line_ids: bool = True) -> DataFrame:
     """Read JSON Lines files as text lines, each with its file, 1-based line number and landing time.
 
     Large files are split across tasks, so a line's number is the number of lines in the earlier
     splits of its file plus its place in its own split. Within a task, rows keep file order and
     ``monotonically_increasing_id`` counts them; one small aggregate per (file, split) gives the
-    offsets. ``line_id`` then numbers all lines in (file, line) order without gathering them.
+    offsets. A file scan splits and orders its input the same way every time it runs, so the
+    aggregate and the lines agree, also when a lost task is recomputed. With ``line_ids``,
+    ``line_id`` numbers all lines in (file, line) order without gathering them; otherwise it is NULL.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     raw = reader.text(path).select(
@@ -36,8 +38,6 @@ def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True)
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    # Pin the positions: the split offsets and the lines must see the same numbering.
-    raw = raw.checkpoint()
     splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per split of a file: a window over the splits of one file stays small.
     per_file = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
@@ -48,4 +48,6 @@ def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True)
         "file_modified_at",
         "line",
     )
+    if not line_ids:
+        return lines.withColumn("line_id", F.lit(None).cast("bigint")).select(*FEED_LINES_SCHEMA.fieldNames())
     return with_global_index(lines, ["file_name", "line_no"], "line_id").select(*FEED_LINES_SCHEMA.fieldNames())
