@@ -11,8 +11,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     A file scan cannot split a Parquet row group, so a small table may arrive as one partition and
     parse on one core. Such an input is, by that fact, at most a few row groups, so a round-robin
     repartition is cheap; an input with enough partitions (any large one) is left untouched. Row
-    order is carried by columns, never by partition order.
+    order is carried by columns, never by partition order. Streams are left as they arrive.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
