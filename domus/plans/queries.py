@@ -115,29 +115,47 @@ def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hidden_by_first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids whose kept row fails the default criteria while a later accepted row passes them."""
-    rows = _offered(spark, tables_dir)
-    kept = first_in_source_order(rows)
-    failing = kept.where(~F.coalesce(criteria_condition(D), F.lit(False))).select(
-        "id", F.col("line_id").alias("kept_line_id")
-    )
-    passing = apply_criteria(rows, D)
-    first_passing = first_per_key(passing, "id", SOURCE_ORDER, columns=["line_id"]).select(
-        "id", F.col("line_id").alias("passing_line_id")
+    """Ids whose kept row fails the default criteria while a later accepted row passes them.
+
+    One aggregation by id finds both the first row and the first passing row of each id.
+    """
+    rows = _offered(spark, tables_dir).withColumn("_passes", F.coalesce(criteria_condition(D), F.lit(False)))
+    position = [F.col(c) for c in SOURCE_ORDER]
+    per_id = rows.groupBy("id").agg(
+        F.min(F.struct(*position, F.col("line_id"), F.col("_passes"))).alias("_kept"),
+        F.min(F.when(F.col("_passes"), F.struct(*position, F.col("line_id")))).alias("_passing"),
     )
-    return failing.join(first_passing, "id")
+    hidden = per_id.where(~F.col("_kept._passes") & F.col("_passing").isNotNull())
+    return hidden.select("id", F.col("_kept.line_id").alias("kept_line_id"), F.col("_passing.line_id").alias("passing_line_id"))
 
 
 def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: lines, rejected, duplicates and loaded, with lines = rejected + duplicates + loaded."""
+    """Per file: lines, rejected, duplicates and loaded, with lines = rejected + duplicates + loaded.
+
+    The lines are parsed once and reduced to one row per (file, id), rejected lines sharing a NULL
+    id. A window over each id's reduced rows (at most one per file, however often the id repeats)
+    finds the file holding its first accepted line; a sum per file finishes the counts.
+    """
     tagged = tagged_lines(read_feed_lines(spark, tables_dir), keep_line=False)
-    per_file = tagged.groupBy("file_name").agg(
+    ok = F.col("reject_reason").isNull()
+    per_file_id = tagged.groupBy("file_name", F.when(ok, F.col("id")).alias("_id")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-        F.count_if(F.col("reject_reason").isNull()).alias("_accepted"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_if(ok).alias("accepted"),
+        F.min(F.when(ok, F.col("line_no"))).alias("_first_line"),
+    )
+    first = F.min(F.when(F.col("_first_line").isNotNull(), F.struct("file_name", "_first_line"))).over(
+        Window.partitionBy("_id")
+    )
+    marked = per_file_id.withColumn(
+        "_wins", F.col("_id").isNotNull() & (first.getField("file_name") == F.col("file_name"))
+    )
+    out = marked.groupBy("file_name").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("rejected").alias("rejected"),
+        F.sum("accepted").alias("_accepted"),
+        F.count_if("_wins").alias("loaded"),
     )
-    kept = first_in_source_order(clean_rows(tagged)).groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded"))
-    out = per_file.join(kept, "file_name", "left").fillna(0, ["loaded"])
     return out.select(
         "file_name",
         "lines",
