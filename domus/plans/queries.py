@@ -92,6 +92,30 @@ def _published_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_criteria(_loaded_from_feed(spark, tables_dir).select(*CLEAN_COLUMNS), D)
 
 
+# Crawl files are named crawl/YYYY/MM/DD/<crawler>-<shard>-<n>.jsonl.
+_CRAWL_FILE = r"crawl/([0-9]{4})/([0-9]{2})/([0-9]{2})/([^/]+)-[^/-]+-[^/-]+\.jsonl$"
+
+
+def reject_rate_by_crawler(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crawler and crawl day: lines, rejected lines and the rejected share, to spot broken runs.
+
+    Crawler and day come from the crawl file path; files outside that layout are grouped under
+    an empty crawler and a NULL day.
+    """
+    tagged = tagged_lines(read_feed_lines(spark, tables_dir), keep_line=False)
+    path = F.col("file_name")
+    day = F.concat_ws("-", *[F.regexp_extract(path, _CRAWL_FILE, i) for i in (1, 2, 3)])
+    keyed = tagged.select(
+        F.regexp_extract(path, _CRAWL_FILE, 4).alias("crawler"),
+        F.when(path.rlike(_CRAWL_FILE), day).alias("crawl_date"),
+        F.col("reject_reason").isNotNull().alias("_rejected"),
+    )
+    counts = keyed.groupBy("crawler", "crawl_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("_rejected").alias("rejected")
+    )
+    return counts.withColumn("rejected_share", F.round(F.col("rejected") / F.col("lines"), 4))
+
+
 # ---------------------------------------------------------------- feed: de-duplication
 
 

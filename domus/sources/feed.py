@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from domus.operators.ranking import with_global_index
+from domus.operators.ranking import with_running_offset
 from domus.schema import FEED_LINES_SCHEMA
 from domus.sources.tables import table_path
 
@@ -20,15 +20,21 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(table_path(tables_dir, "feed_lines"))
 
 
+# A split table larger than this many rows (one per file split, so about 128 TB of input at the
+# default split size) is joined by shuffle rather than broadcast.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True, line_ids: bool = True) -> DataFrame:
     """Read JSON Lines files as text lines, each with its file, 1-based line number and landing time.
 
     Large files are split across tasks, so a line's number is the number of lines in the earlier
     splits of its file plus its place in its own split. Within a task, rows keep file order and
-    ``monotonically_increasing_id`` counts them; one small aggregate per (file, split) gives the
+    ``monotonically_increasing_id`` counts them; one aggregate row per (file, split) gives the
     offsets. A file scan splits and orders its input the same way every time it runs, so the
     aggregate and the lines agree, also when a lost task is recomputed. With ``line_ids``,
-    ``line_id`` numbers all lines in (file, line) order without gathering them; otherwise it is NULL.
+    ``line_id`` numbers all lines in (file, line) order: the lines of earlier files, from per-file
+    totals, plus the line number. Only the split table is moved; the lines are never shuffled.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     raw = reader.text(path).select(
@@ -42,12 +48,21 @@ def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True,
     # One row per split of a file: a window over the splits of one file stays small.
     per_file = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
+    if line_ids:
+        files = splits.groupBy("file_name").agg(F.sum("_n").alias("_lines"))
+        files = with_running_offset(files, ["file_name"], "_lines", "_file_offset").select("file_name", "_file_offset")
+        splits = splits.join(files, "file_name")
+    else:
+        splits = splits.withColumn("_file_offset", F.lit(None).cast("bigint"))
+    splits = splits.checkpoint()
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    line_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
     lines = raw.join(splits, ["file_name", "_split"]).select(
+        (F.col("_file_offset") + line_no).alias("line_id"),
         "file_name",
-        (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
+        line_no.alias("line_no"),
         "file_modified_at",
         "line",
     )
-    if not line_ids:
-        return lines.withColumn("line_id", F.lit(None).cast("bigint")).select(*FEED_LINES_SCHEMA.fieldNames())
-    return with_global_index(lines, ["file_name", "line_no"], "line_id").select(*FEED_LINES_SCHEMA.fieldNames())
+    return lines.select(*FEED_LINES_SCHEMA.fieldNames())

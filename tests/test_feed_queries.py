@@ -131,3 +131,10 @@ def test_publish_read_back(spark, model):
     assert len({g.id for g in got}) == len(got)
     for g in got:
         assert tuple(g) == published[g.id]
+
+
+def test_reject_rate_by_crawler_adds_up(spark, model):
+    rows = Q.reject_rate_by_crawler(spark, model["tables"]).collect()
+    assert sum(r.lines for r in rows) == len(model["tagged"])
+    assert sum(r.rejected for r in rows) == sum(1 for t in model["tagged"] if t[6])
+    assert all(r.crawler for r in rows)
