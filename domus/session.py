@@ -18,20 +18,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     temporary folder, since there the driver and the executors share one machine.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{_CONF_KEY} is not set; point it at a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="domus-checkpoints-")
-        spark.conf.set(_CONF_KEY, root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root
+    root = sc.getConf().get(_CONF_KEY, None)
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{_CONF_KEY} is not set; point it at a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="domus-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

@@ -138,3 +138,99 @@ def test_reject_rate_by_crawler_adds_up(spark, model):
     assert sum(r.lines for r in rows) == len(model["tagged"])
     assert sum(r.rejected for r in rows) == sum(1 for t in model["tagged"] if t[6])
     assert all(r.crawler for r in rows)
+
+
+def test_jsonl_scan_and_validation(spark, model):
+    scan = {r.line_id: r for r in Q.jsonl_scan(spark, model["tables"]).collect()}
+    invalid = {r.line_id: r.invalid_field for r in Q.validate_records(spark, model["tables"]).collect()}
+    malformed = {r.line_id for r in Q.malformed_lines(spark, model["tables"]).collect()}
+    for line_id, _, _, _, line, _, reason in model["tagged"]:
+        obj = M.parse_object(line)
+        assert scan[line_id].is_object == (obj is not None)
+        assert (line_id in malformed) == (obj is None)
+        if obj is None:
+            assert line_id not in invalid
+            continue
+        fields = M.typed_fields(obj)
+        for name in M.FIELDS:
+            got, want = scan[line_id][name], fields[name]
+            assert got == want or (isinstance(got, float) and got != got and want != want), (line, name)
+        first_bad = next((n for n in M.FIELDS if fields[n] is None), None)
+        assert invalid[line_id] == first_bad
+        assert (reason == "invalid_field") == (first_bad is not None)
+
+
+def test_reject_counts(spark, model):
+    counts = {}
+    for t in model["tagged"]:
+        if t[6]:
+            counts[t[6]] = counts.get(t[6], 0) + 1
+    assert_same_rows(Q.reject_counts(spark, model["tables"]).collect(), list(counts.items()))
+
+
+def _sets(tables):
+    return duckdb.sql(f"SELECT set_id, min_price_per_sqm, max_price_per_sqm, property_types, min_date, top_k FROM '{tables}/filter_sets.parquet'").fetchall()
+
+
+def test_criteria_set_reports(spark, model):
+    per_set = {}
+    for set_id, lo, hi, types, min_date, top_k in _sets(model["tables"]):
+        rows = [r for r in model["loaded"] if M.passes(r, lo, hi, tuple(types), min_date)]
+        per_set[set_id] = (rows, top_k)
+    stats = Q.stats_per_criteria_set(spark, model["tables"]).collect()
+    expected = []
+    for set_id, (rows, _) in per_set.items():
+        for t in {r["property_type"] for r in rows}:
+            g = [r for r in rows if r["property_type"] == t]
+            expected.append((set_id, t, len(g)))
+    assert_same_rows([(s.set_id, s.property_type, s["count"]) for s in stats], expected)
+    top = Q.top_municipalities_per_criteria_set(spark, model["tables"]).collect()
+    want = []
+    for set_id, (rows, top_k) in per_set.items():
+        counts = {}
+        for r in rows:
+            counts[r["municipality"]] = counts.get(r["municipality"], 0) + 1
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:top_k]
+        want += [(set_id, i + 1, m, c) for i, (m, c) in enumerate(ranked)]
+    assert_same_rows([(t.set_id, t["rank"], t.municipality, t["count"]) for t in top], want)
+
+
+def test_insert_new_ids_and_watermark(spark, model):
+    stored = duckdb.sql(f"SELECT id, scraping_date FROM '{model['tables']}/loaded_listings.parquet'").fetchall()
+    known = {i for i, _ in stored if i is not None}
+    fresh = [tuple(r[c] for c in CLEAN_COLUMNS) for r in model["loaded"] if r["id"] not in known]
+    assert_same_rows(Q.insert_new_ids(spark, model["tables"]).collect(), fresh)
+    mark = max(d for _, d in stored if d is not None)
+    recent = [r for r in model["clean"] if r["scraping_date"] > mark and r["id"] not in known]
+    firsts = M.first_per_id(recent, lambda r: (r["file_name"], r["line_no"]))
+    assert_same_rows(Q.date_watermark_load(spark, model["tables"]).collect(), [tuple(r[c] for c in CLEAN_COLUMNS) for r in firsts])
+
+
+def test_merge_sources_by_arrival(spark, model):
+    partner = duckdb.sql(
+        f"SELECT delivery_seq, id, raw_price, living_area, property_type, municipality, scraping_date, delivered_at FROM '{model['tables']}/listing_rows.parquet'"
+    ).fetchall()
+    rows = [dict(r, _key=(r["landed"], "feed", r["line_id"]), source="feed") for r in model["clean"]]
+    for seq, *fields, delivered in partner:
+        row, _ = M.derive(dict(zip(M.FIELDS, fields)))
+        if row:
+            rows.append(dict(row, _key=(delivered, "partner", seq), source="partner"))
+    firsts = M.first_per_id(rows, lambda r: r["_key"])
+    expected = [(r["id"], r["source"], *[r[c] for c in CLEAN_COLUMNS[1:]]) for r in firsts]
+    assert_same_rows(Q.merge_sources_by_arrival(spark, model["tables"]).collect(), expected)
+
+
+def test_statistics_report_sections(spark, model):
+    report = Q.statistics_report(spark, model["tables"]).collect()
+    published = [r for r in model["loaded"] if M.passes(r)]
+    total = [r for r in report if r.section == "total"]
+    assert len(total) == 1 and total[0]["count"] == len(published) and total[0]["rank"] == 1
+    types = sorted((r for r in report if r.section == "type"), key=lambda r: r["rank"])
+    by_type = {}
+    for r in published:
+        by_type[r["property_type"]] = by_type.get(r["property_type"], 0) + 1
+    assert [(t.key, t["count"]) for t in types] == sorted(by_type.items(), key=lambda kv: (-kv[1], kv[0]))
+    towns = sorted((r for r in report if r.section == "municipality"), key=lambda r: r["rank"])
+    assert [t["rank"] for t in towns] == list(range(1, len(towns) + 1)) and len(towns) <= 10
+    ranked = Q.types_by_count(spark, model["tables"]).orderBy("rank").collect()
+    assert [(r.property_type, r["count"], r["rank"]) for r in ranked] == [(t.key, t["count"], t["rank"]) for t in types]
