@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -19,3 +19,9 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows; otherwise leave the join
+    strategy to Spark (a shuffle join, or a broadcast if AQE measures it small)."""
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -16,7 +16,8 @@ from domus.operators import stats as S
 from domus.operators.approx import approx_distinct, approx_top_counts
 from domus.operators.audit import constraint_audit as audit_table, stale_ratios
 from domus.operators.dedup import first_per_key, rows_with_new_keys
-from domus.operators.filters import apply_criteria, criteria_condition, date_after, price_range, select_by_criteria_sets, type_in
+from domus.operators.layout import broadcast_if_small
+from domus.operators.filters import MAX_BROADCAST_CRITERIA, apply_criteria, criteria_condition, date_after, price_range, select_by_criteria_sets, type_in
 from domus.operators.parse import MALFORMED, accepted, first_invalid_field, rejected, scan_records, tag_partner_rows
 from domus.plans import jobs
 from domus.plans.feed import (
@@ -286,7 +287,7 @@ def top_municipalities_per_criteria_set(spark: SparkSession, tables_dir: str) ->
     selected = select_by_criteria_sets(_loaded_from_feed(spark, tables_dir).select(*CLEAN_COLUMNS), sets)
     per_town = S.municipality_stats(selected, by=("set_id",))
     max_k = sets.agg(F.max("top_k")).first()[0] or 0
-    with_k = per_town.join(F.broadcast(sets.select("set_id", "top_k")), "set_id")
+    with_k = per_town.join(broadcast_if_small(sets.select("set_id", "top_k"), MAX_BROADCAST_CRITERIA), "set_id")
     top = S.top_per_group(with_k, "set_id", "top_k", int(max_k), [F.desc("count"), F.asc("municipality")])
     return top.select("set_id", "rank", "municipality", "count", "avg_price_per_sqm", "date_range")
 

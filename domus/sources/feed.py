@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from domus.operators.layout import broadcast_if_small
 from domus.operators.ranking import with_running_offset
 from domus.schema import FEED_LINES_SCHEMA
 from domus.sources.tables import table_path
@@ -54,9 +55,7 @@ def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True,
         splits = splits.join(files, "file_name")
     else:
         splits = splits.withColumn("_file_offset", F.lit(None).cast("bigint"))
-    splits = splits.checkpoint()
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
+    splits = broadcast_if_small(splits.checkpoint(), MAX_BROADCAST_SPLITS)
     line_no = F.col("_before") + F.col("_pos") - F.col("_first") + 1
     lines = raw.join(splits, ["file_name", "_split"]).select(
         (F.col("_file_offset") + line_no).alias("line_id"),
