@@ -19,9 +19,9 @@ from pyspark.sql import Column, functions as F
 from domus.functions.prices import WHITE_SPACE_CLASS
 from domus.schema import RAW_FIELDS
 
-_STRIP = rf"(?U)^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
+_STRIP = rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
 _NON_NUMERIC_NUMBERS = r"-?Infinity|NaN"
-_DECIMAL_TEXT = rf"(?U)^[{WHITE_SPACE_CLASS}]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[{WHITE_SPACE_CLASS}]*$"
+_DECIMAL_TEXT = rf"^[{WHITE_SPACE_CLASS}]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[{WHITE_SPACE_CLASS}]*$"
 
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -56,10 +56,16 @@ def parse_record(stripped: Column) -> Column:
 
 
 def is_single_object(stripped: Column, record: Column) -> Column:
-    """True when the stripped text is exactly one JSON object and it parsed cleanly."""
+    """True when the stripped text is exactly one JSON object and it parsed cleanly.
+
+    ``from_json`` read an object from the start of the text. When the text's only ``}`` is its last
+    character, that object is the whole text, so the second tokenisation is needed only for text
+    with an earlier ``}`` or with non-numeric number words (which ``json_array_length`` checks).
+    """
     has_words = stripped.contains("NaN") | stripped.contains("Infinity")
     neutral = F.when(has_words, F.regexp_replace(stripped, _NON_NUMERIC_NUMBERS, " 0 ")).otherwise(stripped)
-    one_value = F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2
+    needs_count = has_words | (F.instr(stripped, "}") < F.length(stripped))
+    one_value = ~needs_count | (F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2)
     return F.coalesce(
         stripped.startswith("{")
         & stripped.endswith("}")

@@ -13,18 +13,23 @@ from pyspark.sql import Column, functions as F
 
 from domus.functions.rounding import round_half_even
 
-# Unicode white space as Python's str.isspace() sees it: Java's Unicode \s plus the four
-# information separators U+001C..U+001F.
-WHITE_SPACE_CLASS = r"\s\x{1C}-\x{1F}"
+# The Unicode white-space characters, as Python's str.isspace() lists them: the ASCII controls
+# U+0009..U+000D and U+001C..U+001F, space, next line, no-break space, ogham space mark, the
+# spaces U+2000..U+200A, line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space. Listed as ranges for java.util.regex classes.
+WHITE_SPACE_CLASS = (
+    r"\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
 
-_PRICE_RUN = rf"(?U)[0-9](?:[0-9{WHITE_SPACE_CLASS}]*[0-9])?"
+_PRICE_RUN = rf"[0-9](?:[0-9{WHITE_SPACE_CLASS}]*[0-9])?"
 
 
 def extract_price(raw_price: Column) -> Column:
     """The price in ``raw_price`` as a double, or NULL when there is none."""
     digits = F.regexp_replace(F.regexp_extract(raw_price, _PRICE_RUN, 0), " ", "")
-    # An empty run (no digit) or one with other white space left in it fails the strict cast.
-    return F.when(digits.rlike("^[0-9]+$"), digits).try_cast("double")
+    # The run holds only digits and white space and starts and ends with a digit, so once the
+    # spaces are gone the cast fails exactly when other white space is left, or the run is empty.
+    return digits.try_cast("double")
 
 
 def price_per_square_meter(price: Column, living_area: Column) -> Column:

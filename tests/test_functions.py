@@ -71,3 +71,15 @@ def test_round_half_even_matches_python_round(spark):
             assert math.isnan(g)
         else:
             assert g == round(v, 2), v
+
+
+def test_white_space_class_is_pythons_isspace():
+    import re
+
+    from domus.functions.prices import WHITE_SPACE_CLASS
+
+    python_class = re.sub(r"\\x\{([0-9A-F]+)\}", lambda m: f"\\U{int(m.group(1), 16):08x}", WHITE_SPACE_CLASS)
+    listed = re.compile(f"[{python_class}]")
+    for code in range(0x110000):
+        ch = chr(code)
+        assert bool(listed.fullmatch(ch)) == ch.isspace(), hex(code)
