@@ -234,3 +234,14 @@ def test_statistics_report_sections(spark, model):
     assert [t["rank"] for t in towns] == list(range(1, len(towns) + 1)) and len(towns) <= 10
     ranked = Q.types_by_count(spark, model["tables"]).orderBy("rank").collect()
     assert [(r.property_type, r["count"], r["rank"]) for r in ranked] == [(t.key, t["count"], t["rank"]) for t in types]
+
+
+def test_upsert_listings(spark, model):
+    stored = duckdb.sql(f"SELECT * FROM '{model['tables']}/loaded_listings.parquet'").fetchall()
+    latest = {}
+    for r in sorted(model["clean"], key=lambda r: (r["landed"], r["file_name"], r["line_no"])):
+        latest[r["id"]] = r
+    known = {s[0] for s in stored if s[0] is not None}
+    expected = [tuple(s) + ("unchanged",) for s in stored if s[0] not in latest]
+    expected += [tuple(r[c] for c in CLEAN_COLUMNS) + ("updated" if i in known else "inserted",) for i, r in latest.items()]
+    assert_same_rows(Q.upsert_listings(spark, model["tables"]).collect(), expected)
