@@ -34,8 +34,8 @@ def criteria_condition(c: Criteria = DEFAULT_CRITERIA) -> Column:
 
 
 def apply_criteria(df: DataFrame, c: Criteria = DEFAULT_CRITERIA) -> DataFrame:
-    """Rows passing all three criteria; NULLs fail."""
-    return df.where(F.coalesce(criteria_condition(c), F.lit(False)))
+    """Rows passing all three criteria; a NULL test drops the row, and the tests reach the scan."""
+    return df.where(criteria_condition(c))
 
 
 def criteria_set_types(filter_sets: DataFrame) -> DataFrame:

@@ -18,10 +18,19 @@ LANDING_ORDER = ("file_modified_at", "file_name", "line_no")
 POSITION = ("line_id", "file_name", "line_no", "file_modified_at")
 
 
+def _positions(df: DataFrame) -> list[str]:
+    return [c for c in POSITION if c in df.columns]
+
+
 def tagged_lines(lines: DataFrame, *, keep_line: bool = True) -> DataFrame:
-    """Every line with position, clean fields and ``reject_reason``; the raw text only on rejects."""
-    tagged = tag_feed(spread_small_input(lines.select(*POSITION, "line")))
-    cols = [*POSITION, *CLEAN_COLUMNS, "reject_reason"]
+    """Every line with its position columns, clean fields and ``reject_reason``.
+
+    The raw text is kept only on rejects. Position columns the input lacks are simply not carried,
+    so a report that needs no ``line_id`` or landing time never reads them.
+    """
+    pos = _positions(lines)
+    tagged = tag_feed(spread_small_input(lines.select(*pos, "line")))
+    cols = [*pos, *CLEAN_COLUMNS, "reject_reason"]
     if keep_line:
         cols.append(F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"))
     # Observing the outcome also keeps later filters on it above the parse: a filter pushed below
@@ -35,7 +44,7 @@ def tagged_lines(lines: DataFrame, *, keep_line: bool = True) -> DataFrame:
 
 def clean_rows(tagged: DataFrame) -> DataFrame:
     """Accepted lines with their position and the clean listing columns."""
-    return accepted(tagged).select(*POSITION, *CLEAN_COLUMNS)
+    return accepted(tagged).select(*_positions(tagged), *CLEAN_COLUMNS)
 
 
 def reject_rows(tagged: DataFrame) -> DataFrame:
@@ -45,9 +54,11 @@ def reject_rows(tagged: DataFrame) -> DataFrame:
 
 def first_in_source_order(rows: DataFrame) -> DataFrame:
     """The first accepted row of each id in crawl order, with its position."""
-    return first_per_key(rows, "id", SOURCE_ORDER, columns=[*POSITION, *CLEAN_COLUMNS]).select(*POSITION, *CLEAN_COLUMNS)
+    pos = _positions(rows)
+    return first_per_key(rows, "id", SOURCE_ORDER, columns=[*pos, *CLEAN_COLUMNS]).select(*pos, *CLEAN_COLUMNS)
 
 
 def first_in_landing_order(rows: DataFrame) -> DataFrame:
     """The first accepted row of each id in landing order, with its position."""
-    return first_per_key(rows, "id", LANDING_ORDER, columns=[*POSITION, *CLEAN_COLUMNS]).select(*POSITION, *CLEAN_COLUMNS)
+    pos = _positions(rows)
+    return first_per_key(rows, "id", LANDING_ORDER, columns=[*pos, *CLEAN_COLUMNS]).select(*pos, *CLEAN_COLUMNS)

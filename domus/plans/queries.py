@@ -81,12 +81,14 @@ def reject_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.groupBy("file_name", "reject_reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _offered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_rows(tagged_lines(read_feed_lines(spark, tables_dir), keep_line=False))
+def _offered(spark: SparkSession, tables_dir: str, *positions: str) -> DataFrame:
+    """Accepted feed rows with the clean columns, the source order and the given extra positions."""
+    lines = read_feed_lines(spark, tables_dir).select(*SOURCE_ORDER, *positions, "line")
+    return clean_rows(tagged_lines(lines, keep_line=False))
 
 
-def _loaded_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_in_source_order(_offered(spark, tables_dir))
+def _loaded_from_feed(spark: SparkSession, tables_dir: str, *positions: str) -> DataFrame:
+    return first_in_source_order(_offered(spark, tables_dir, *positions))
 
 
 def _published_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +105,7 @@ def reject_rate_by_crawler(spark: SparkSession, tables_dir: str) -> DataFrame:
     Crawler and day come from the crawl file path; files outside that layout are grouped under
     an empty crawler and a NULL day.
     """
-    tagged = tagged_lines(read_feed_lines(spark, tables_dir), keep_line=False)
+    tagged = tagged_lines(read_feed_lines(spark, tables_dir).select("file_name", "line"), keep_line=False)
     path = F.col("file_name")
     day = F.concat_ws("-", *[F.regexp_extract(path, _CRAWL_FILE, i) for i in (1, 2, 3)])
     keyed = tagged.select(
@@ -122,13 +124,13 @@ def reject_rate_by_crawler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_per_id_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first accepted row of each id in landing order."""
-    firsts = first_in_landing_order(_offered(spark, tables_dir))
+    firsts = first_in_landing_order(_offered(spark, tables_dir, "line_id", "file_modified_at"))
     return firsts.select("id", F.col("line_id").alias("first_line_id"), *CLEAN_COLUMNS[1:])
 
 
 def duplicate_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids with several accepted rows: how many, how many distinct prices, first and last line."""
-    rows = _offered(spark, tables_dir)
+    rows = _offered(spark, tables_dir, "line_id")
     pos = F.struct(*[F.col(c) for c in SOURCE_ORDER], F.col("line_id"))
     per_id = rows.groupBy("id").agg(
         F.count(F.lit(1)).alias("offered"),
@@ -144,7 +146,7 @@ def hidden_by_first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     One aggregation by id finds both the first row and the first passing row of each id.
     """
-    rows = _offered(spark, tables_dir).withColumn("_passes", F.coalesce(criteria_condition(D), F.lit(False)))
+    rows = _offered(spark, tables_dir, "line_id").withColumn("_passes", F.coalesce(criteria_condition(D), F.lit(False)))
     position = [F.col(c) for c in SOURCE_ORDER]
     per_id = rows.groupBy("id").agg(
         F.min(F.struct(*position, F.col("line_id"), F.col("_passes"))).alias("_kept"),
@@ -161,7 +163,7 @@ def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     id. A window over each id's reduced rows (at most one per file, however often the id repeats)
     finds the file holding its first accepted line; a sum per file finishes the counts.
     """
-    tagged = tagged_lines(read_feed_lines(spark, tables_dir), keep_line=False)
+    tagged = tagged_lines(read_feed_lines(spark, tables_dir).select(*SOURCE_ORDER, "line"), keep_line=False)
     ok = F.col("reject_reason").isNull()
     per_file_id = tagged.groupBy("file_name", F.when(ok, F.col("id")).alias("_id")).agg(
         F.count(F.lit(1)).alias("lines"),
@@ -317,7 +319,7 @@ def positive_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     cond = F.lit(True)
     for c in ("living_area", "price", "price_per_square_meter"):
-        cond = cond & F.coalesce(positive(F.col(c)), F.lit(False))
+        cond = cond & positive(F.col(c))
     return read_loaded_listings(spark, tables_dir).where(cond)
 
 
@@ -453,7 +455,7 @@ def typed_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_sources_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawler feed and partner deliveries together; for each id the row that arrived first."""
-    feed = _offered(spark, tables_dir).select(
+    feed = _offered(spark, tables_dir, "line_id", "file_modified_at").select(
         F.col("file_modified_at").alias("_arrival"), F.lit("feed").alias("source"), F.col("line_id").alias("_seq"), *CLEAN_COLUMNS
     )
     partner = accepted(tag_partner_rows(_partner(spark, tables_dir))).select(
