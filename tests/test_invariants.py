@@ -64,3 +64,21 @@ def test_append_twice_adds_nothing(spark, small_tables):
     out = Q.append_to_loaded(spark, small_tables)
     new = Q.insert_new_ids(spark, small_tables)
     assert out.count() == loaded.count() + new.count()
+
+
+def test_command_line_run_over_json_lines_files(spark, tmp_path):
+    import json as _json
+
+    from domus.__main__ import main
+
+    folder = tmp_path / "crawl"
+    folder.mkdir()
+    # Made-up listings: one published apartment, one repeat, one rejected line.
+    rows = [
+        {"id": "a", "raw_price": "500 000€", "living_area": 100, "property_type": "apartment", "municipality": "X", "scraping_date": "20210217"},
+        {"id": "a", "raw_price": "900 000€", "living_area": 100, "property_type": "apartment", "municipality": "X", "scraping_date": "20220101"},
+        {"id": "b", "raw_price": "on request", "living_area": 50, "property_type": "house", "municipality": "Y", "scraping_date": "2021-01-01"},
+    ]
+    (folder / "part-1.jsonl").write_text("\n".join(_json.dumps(r) for r in rows) + "\n{broken\n", encoding="utf-8")
+    out = main(["--input", str(folder), "--output", str(tmp_path / "out"), "--property-type", "apartment"])
+    assert (out["total_records"], out["loaded_records"], out["filtered_count"], out["rejected_records"]) == (2, 1, 1, 2)
