@@ -18,10 +18,10 @@ from domus.operators.audit import constraint_audit as audit_table, stale_ratios
 from domus.operators.dedup import first_per_key, rows_with_new_keys
 from domus.operators.layout import broadcast_if_small
 from domus.operators.filters import MAX_BROADCAST_CRITERIA, apply_criteria, criteria_condition, date_after, price_range, select_by_criteria_sets, type_in
-from domus.operators.parse import MALFORMED, accepted, first_invalid_field, rejected, scan_records, tag_partner_rows
+from domus.operators.parse import accepted, first_invalid_field, positive, rejected, scan_records, tag_partner_rows
 from domus.plans import jobs
+from domus.plans.incremental import upsert, watermark_load
 from domus.plans.feed import (
-    LANDING_ORDER,
     SOURCE_ORDER,
     clean_rows,
     first_in_landing_order,
@@ -32,7 +32,7 @@ from domus.plans.feed import (
 from domus.schema import CLEAN_COLUMNS, DEFAULT_CRITERIA, RAW_FIELDS, required_column_report
 from domus.session import scratch_dir
 from domus.sources.feed import read_feed_lines
-from domus.sources.tables import ListingStore, read_filter_sets, read_listing_rows, read_loaded_listings
+from domus.sources.tables import ListingStore, read_filter_sets, read_listing_rows, read_loaded_listings, table_path
 
 D = DEFAULT_CRITERIA
 
@@ -315,8 +315,6 @@ def criteria_set_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positive_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded rows whose area, price and price per square metre are all positive numbers."""
-    from domus.operators.parse import positive
-
     cond = F.lit(True)
     for c in ("living_area", "price", "price_per_square_meter"):
         cond = cond & positive(F.col(c))
@@ -356,8 +354,6 @@ def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def require_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the loaded table has each required clean column, with the required type."""
-    from domus.sources.tables import table_path
-
     stored = spark.read.parquet(table_path(tables_dir, "loaded_listings"))
     report = required_column_report(stored)
     return spark.createDataFrame(report, "column_name string, present boolean, type_ok boolean")
@@ -387,15 +383,11 @@ def append_to_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_watermark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load only feed rows scraped after the newest loaded date, skipping loaded ids."""
-    from domus.plans.incremental import watermark_load
-
     return watermark_load(spark, read_feed_lines(spark, tables_dir), read_loaded_listings(spark, tables_dir), scratch_dir(spark, "date-watermark-load"))
 
 
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the loaded table: update existing listings, insert new ones."""
-    from domus.plans.incremental import upsert
-
     return upsert(spark, read_feed_lines(spark, tables_dir), read_loaded_listings(spark, tables_dir), scratch_dir(spark, "upsert-listings"))
 
 

@@ -27,7 +27,7 @@ from domus.functions.rounding import round_half_even
 from domus.operators.dedup import first_per_key
 from domus.operators.filters import apply_criteria
 from domus.operators.parse import accepted, rejected, tag_partner_rows
-from domus.plans.feed import LANDING_ORDER, POSITION, clean_rows, first_in_landing_order, reject_rows, tagged_lines
+from domus.plans.feed import POSITION, clean_rows, first_in_landing_order, reject_rows, tagged_lines
 from domus.schema import CLEAN_COLUMNS, DEFAULT_CRITERIA, FEED_LINES_SCHEMA, LISTING_ROWS_SCHEMA, TYPE_STATS_COLUMNS, Criteria
 from domus.sources.tables import ListingStore, overwrite_table
 

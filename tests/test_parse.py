@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
-
 from domus.operators.parse import tag_feed
 from domus.schema import CLEAN_COLUMNS
 from tests import listing_model as M
