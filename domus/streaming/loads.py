@@ -7,7 +7,7 @@ Files of feed lines (or partner deliveries) are picked up as they land. Every mi
 2. keep the first accepted row of each id in landing (or delivery) order;
 3. drop ids the table already holds, in the base or in any *other* batch;
 4. write the rest as the batch's own folder of the table;
-5. write per-file counters and refresh the statistics from per-batch partial aggregates.
+5. write per-file counters and refresh the statistics from versioned running totals.
 
 Each write replaces only the folder of its batch, and step 3 ignores the batch's own rows, so a
 batch that runs again after a failure, even one cut off in the middle of a write, produces the
@@ -103,7 +103,7 @@ def stats_partials(rows: DataFrame, criteria: Criteria) -> DataFrame:
 
 
 def finish_stats(partials: DataFrame) -> DataFrame:
-    """Type statistics from partial aggregates: one small aggregate over the per-batch rows."""
+    """Type statistics from running totals (one row per type, or several to be merged)."""
     merged = partials.groupBy("property_type").agg(
         F.sum("n").alias("count"),
         (F.sum("sum_price") / F.sum("n")).alias("avg_price"),
@@ -135,23 +135,54 @@ class InsertOnlyLoad:
         self.base = base
 
     # -- statistics --------------------------------------------------------------------------
-
-    def _write_partials(self, rows: DataFrame, key: int) -> None:
-        stats_partials(rows.select(*CLEAN_COLUMNS), self.criteria).write.mode("overwrite").parquet(
-            f"{self.loc.partials}/load_batch={key}"
+    #
+    # Each batch writes running totals: the totals of the latest earlier batch plus its own
+    # partial aggregates, under its own folder. A retried batch rewrites the same folder from the
+    # same inputs, and a refresh reads one small folder however long the stream has run.
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.loc.partials)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _batches_with_totals(self) -> list[int]:
+        path, fs = self._fs()
+        if not fs.exists(path):
+            return []
+        keys = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith("load_batch=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                keys.append(int(name.split("=", 1)[1]))
+        return sorted(keys)
+
+    def _totals(self, key: int) -> DataFrame:
+        return self.spark.read.schema(PARTIALS_SCHEMA).parquet(f"{self.loc.partials}/load_batch={key}").drop("load_batch")
+
+    def _write_totals(self, rows: DataFrame, key: int) -> None:
+        """Write batch ``key``'s running totals: the latest earlier totals plus ``rows``' partials."""
+        fresh = stats_partials(rows.select(*CLEAN_COLUMNS), self.criteria)
+        earlier = [k for k in self._batches_with_totals() if k < key]
+        if earlier:
+            fresh = self._totals(earlier[-1]).unionByName(fresh)
+        totals = fresh.groupBy("property_type").agg(
+            F.sum("n").alias("n"),
+            F.sum("sum_price").alias("sum_price"),
+            F.sum("sum_area").alias("sum_area"),
+            F.sum("sum_ratio").alias("sum_ratio"),
+            F.min("min_ratio").alias("min_ratio"),
+            F.max("max_ratio").alias("max_ratio"),
         )
+        totals.write.mode("overwrite").parquet(f"{self.loc.partials}/load_batch={key}")
 
-    def refresh_stats(self) -> None:
-        partials = self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.loc.partials)
-        overwrite_table(finish_stats(partials), self.loc.stats)
+    def refresh_stats(self, key: int) -> None:
+        overwrite_table(finish_stats(self._totals(key)), self.loc.stats)
 
     def prepare(self) -> None:
-        """Write the base table's statistics partials once, as batch 0."""
-        fs_path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.loc.partials}/load_batch=0")
-        fs = fs_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(fs_path):
+        """Write the base table's totals once, as batch 0."""
+        if 0 not in self._batches_with_totals():
             base = self.base if self.base is not None else self.spark.createDataFrame([], self.store.read().schema)
-            self._write_partials(base, 0)
+            self._write_totals(base, 0)
 
     # -- one micro-batch ---------------------------------------------------------------------
 
@@ -159,7 +190,7 @@ class InsertOnlyLoad:
         """Write the new rows of ``candidates`` as batch ``key``; return them (persisted)."""
         new = self.store.new_rows(candidates, key).persist(StorageLevel.MEMORY_AND_DISK)
         self.store.write_batch(new, key)
-        self._write_partials(new, key)
+        self._write_totals(new, key)
         return new
 
     def feed_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -183,7 +214,7 @@ class InsertOnlyLoad:
                 counters.write.mode("overwrite").parquet(f"{self.loc.counters}/load_batch={key}")
             finally:
                 new.unpersist()
-            self.refresh_stats()
+            self.refresh_stats(key)
         finally:
             tagged.unpersist()
 
@@ -197,7 +228,7 @@ class InsertOnlyLoad:
             ).parquet(f"{self.loc.rejects}/load_batch={key}")
             firsts = first_per_key(accepted(tagged), "id", ["delivery_seq"], columns=list(CLEAN_COLUMNS))
             self.load_candidates(firsts, key).unpersist()
-            self.refresh_stats()
+            self.refresh_stats(key)
         finally:
             tagged.unpersist()
 
