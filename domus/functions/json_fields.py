@@ -7,8 +7,8 @@ number, a boolean (true is 1.0) or a string holding a decimal number.
 
 Spark offers the pieces. ``from_json`` with ``variant`` fields keeps each field's JSON type and
 reads non-numeric numbers, and with ``allowSingleQuotes`` off it refuses single-quoted text, but it
-stops after the first value. ``json_array_length`` over ``[<text>,0]`` counts the top-level values,
-which must be the object plus the appended 0; it does not accept ``NaN``, so the non-numeric number
+stops after the first value. ``json_array_length`` over ``[<text>]`` and ``[<text>,0]`` counts the
+top-level values, which must be one and two; it does not accept ``NaN``, so the non-numeric number
 words are replaced by a plain 0 in the copy it sees.
 """
 
@@ -65,7 +65,11 @@ def is_single_object(stripped: Column, record: Column) -> Column:
     has_words = stripped.contains("NaN") | stripped.contains("Infinity")
     neutral = F.when(has_words, F.regexp_replace(stripped, _NON_NUMERIC_NUMBERS, " 0 ")).otherwise(stripped)
     needs_count = has_words | (F.instr(stripped, "}") < F.length(stripped))
-    one_value = ~needs_count | (F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2)
+    # Any text after the first value starts with "]" (then the second count stops at one) or with
+    # "," (then the first count goes past one), so requiring both counts admits exactly one value.
+    alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2
+    one_value = ~needs_count | (alone & followed)
     return F.coalesce(
         stripped.startswith("{")
         & stripped.endswith("}")

@@ -36,6 +36,9 @@ LINES = [
     obj() + " trailing",
     obj() + obj(),
     obj() + "]",
+    obj() + ",0]}",
+    obj() + "," + obj() + "]}",
+    obj() + " ]x}",
     "  \t" + obj() + "  ",
     obj(id=...),
     obj(id=None),
