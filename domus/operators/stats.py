@@ -33,6 +33,27 @@ def type_stats(listings: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+# Accuracy of the quantile summaries: the rank error is at most about 1 / QUANTILE_ACCURACY.
+QUANTILE_ACCURACY = 10_000
+
+
+def ratio_quartiles(listings: DataFrame) -> DataFrame:
+    """Per property type: count and the 25th, 50th and 75th percentile of the price per square metre.
+
+    Each task builds a small quantile summary per type and the summaries merge after the
+    shuffle, so a type with most of the rows costs one summary per task, not a sort of its rows.
+    """
+    q = F.percentile_approx("price_per_square_meter", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    agg = listings.groupBy("property_type").agg(F.count(F.lit(1)).alias("count"), q.alias("_q"))
+    return agg.select(
+        "property_type",
+        "count",
+        F.col("_q")[0].alias("p25_price_per_sqm"),
+        F.col("_q")[1].alias("median_price_per_sqm"),
+        F.col("_q")[2].alias("p75_price_per_sqm"),
+    )
+
+
 def types_by_count(stats: DataFrame) -> DataFrame:
     """Rank rows of ``type_stats`` by count, largest first, ties by type.
 

@@ -245,6 +245,11 @@ def type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.type_stats(_published_from_feed(spark, tables_dir))
 
 
+def price_quartiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of the price per square metre for each published property type."""
+    return S.ratio_quartiles(_published_from_feed(spark, tables_dir))
+
+
 def types_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published property types ranked by count."""
     return S.types_by_count(S.type_stats(_published_from_feed(spark, tables_dir)))

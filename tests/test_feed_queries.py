@@ -245,3 +245,18 @@ def test_upsert_listings(spark, model):
     expected = [tuple(s) + ("unchanged",) for s in stored if s[0] not in latest]
     expected += [tuple(r[c] for c in CLEAN_COLUMNS) + ("updated" if i in known else "inserted",) for i, r in latest.items()]
     assert_same_rows(Q.upsert_listings(spark, model["tables"]).collect(), expected)
+
+
+def test_price_quartiles_by_type(spark, model):
+    rows = [r for r in model["loaded"] if M.passes(r)]
+    got = {r.property_type: r for r in Q.price_quartiles_by_type(spark, model["tables"]).collect()}
+    for t in {r["property_type"] for r in rows}:
+        values = sorted(r["price_per_square_meter"] for r in rows if r["property_type"] == t)
+        n = len(values)
+        assert got[t]["count"] == n
+        for q, name in ((0.25, "p25_price_per_sqm"), (0.5, "median_price_per_sqm"), (0.75, "p75_price_per_sqm")):
+            # The answer is a value of the group whose rank is within one position of q * n.
+            v = got[t][name]
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert v in values and lo - 1 <= q * n <= hi + 1, (t, q, v)
