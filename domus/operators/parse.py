@@ -49,7 +49,14 @@ def scan_records(lines: DataFrame) -> DataFrame:
         value = F.col("_rec").getField(name)
         typed = json_area(value) if name == "living_area" else json_string(value)
         fields.append(F.when(F.col("is_object"), typed).alias(name))
-    return checked.select(*lines.columns, "is_object", *fields)
+    scanned = checked.select(*lines.columns, "is_object", *fields)
+    # Observing the scan keeps filters on its columns above it; pushed below, they would inline the
+    # JSON parse into the filter condition and parse every line again.
+    return scanned.observe(
+        "feed_records_scanned",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("is_object").alias("objects"),
+    )
 
 
 def first_invalid_field(scanned: DataFrame) -> Column:

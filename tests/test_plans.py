@@ -30,3 +30,20 @@ def test_first_per_id_aggregates_before_the_shuffle(spark, small_tables):
 def test_criteria_sets_are_broadcast(spark, small_tables):
     plan = _plan(Q.filter_by_criteria_sets(spark, small_tables))
     assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+
+
+LAZY_FEED_QUERIES = [
+    "jsonl_scan", "malformed_lines", "validate_records", "clean_feed", "reject_quarantine", "reject_counts",
+    "reject_counts_by_file", "reject_rate_by_crawler", "first_per_id_by_arrival", "duplicate_listings",
+    "hidden_by_first_row", "line_accounting", "total_records", "type_stats", "types_by_count",
+    "price_quartiles_by_type", "municipality_stats", "top_municipalities", "approx_distinct_listings",
+    "approx_top_municipalities", "stats_per_criteria_set", "top_municipalities_per_criteria_set",
+    "insert_new_ids", "merge_sources_by_arrival",
+]
+
+
+def test_feed_queries_parse_once_without_python(spark, small_tables):
+    for name in LAZY_FEED_QUERIES:
+        plan = _plan(getattr(Q, name)(spark, small_tables))
+        assert plan.count("from_json(") == 1, name
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
