@@ -26,6 +26,7 @@ from domus.functions.json_fields import (
     strip_record_text,
 )
 from domus.functions.prices import extract_price, price_per_square_meter
+from domus.operators.layout import computed_once
 from domus.schema import RAW_FIELDS
 
 MALFORMED = "malformed_json"
@@ -49,14 +50,7 @@ def scan_records(lines: DataFrame) -> DataFrame:
         value = F.col("_rec").getField(name)
         typed = json_area(value) if name == "living_area" else json_string(value)
         fields.append(F.when(F.col("is_object"), typed).alias(name))
-    scanned = checked.select(*lines.columns, "is_object", *fields)
-    # Observing the scan keeps filters on its columns above it; pushed below, they would inline the
-    # JSON parse into the filter condition and parse every line again.
-    return scanned.observe(
-        "feed_records_scanned",
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("is_object").alias("objects"),
-    )
+    return computed_once(checked.select(*lines.columns, "is_object", *fields), "feed_records_scanned")
 
 
 def first_invalid_field(scanned: DataFrame) -> Column:
@@ -114,4 +108,4 @@ def tag_partner_rows(rows: DataFrame) -> DataFrame:
     invalid = F.lit(False)
     for name in RAW_FIELDS:
         invalid = invalid | F.col(name).isNull()
-    return derive_and_reason(rows, invalid=invalid)
+    return computed_once(derive_and_reason(rows, invalid=invalid), "partner_rows_tagged")

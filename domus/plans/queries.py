@@ -16,7 +16,7 @@ from domus.operators import stats as S
 from domus.operators.approx import approx_distinct, approx_top_counts
 from domus.operators.audit import constraint_audit as audit_table, stale_ratios
 from domus.operators.dedup import first_per_key, rows_with_new_keys
-from domus.operators.layout import broadcast_if_small
+from domus.operators.layout import broadcast_if_small, computed_once
 from domus.operators.filters import MAX_BROADCAST_CRITERIA, apply_criteria, criteria_condition, date_after, price_range, select_by_criteria_sets, type_in
 from domus.operators.parse import accepted, first_invalid_field, positive, rejected, scan_records, tag_partner_rows
 from domus.plans import jobs
@@ -414,7 +414,7 @@ def extract_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_per_sqm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _partner(spark, tables_dir).withColumn("price", extract_price(F.col("raw_price")))
+    rows = computed_once(_partner(spark, tables_dir).withColumn("price", extract_price(F.col("raw_price"))), "partner_prices")
     area = F.col("living_area")
     ok = F.col("price").isNotNull() & area.isNotNull() & ~F.isnan(area) & (area > 0)
     return rows.where(ok).select(
@@ -424,7 +424,7 @@ def price_per_sqm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_missing_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _partner(spark, tables_dir).select("delivery_seq", extract_price(F.col("raw_price")).alias("price"))
-    return rows.where(F.col("price").isNotNull()).dropDuplicates(["delivery_seq"])
+    return computed_once(rows, "partner_prices").where(F.col("price").isNotNull()).dropDuplicates(["delivery_seq"])
 
 
 def drop_nonpositive_area(spark: SparkSession, tables_dir: str) -> DataFrame:
