@@ -47,3 +47,10 @@ def test_feed_queries_parse_once_without_python(spark, small_tables):
         plan = _plan(getattr(Q, name)(spark, small_tables))
         assert plan.count("from_json(") == 1, name
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_partner_queries_derive_prices_once(spark, small_tables):
+    for name in ["project_clean", "typed_rows_rejects", "price_per_sqm", "drop_missing_price", "extract_prices"]:
+        plan = _plan(getattr(Q, name)(spark, small_tables))
+        assert plan.count("regexp_extract(") == 1, name
+        assert plan.count("format_number(") <= 1, name
