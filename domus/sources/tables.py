@@ -97,9 +97,24 @@ class ListingStore:
         """Distinct non-null ids already in the table (outside ``excluding_batch``)."""
         return self.read(excluding_batch=excluding_batch).select("id").where(F.col("id").isNotNull()).distinct()
 
+    # A batch with at most this many candidate ids broadcasts them to find which the table holds.
+    MAX_BROADCAST_IDS = 2_000_000
+
     def new_rows(self, candidates: DataFrame, batch: int) -> DataFrame:
-        """Candidate rows, one per id, whose id is in no other batch and not in the base."""
-        return candidates.join(self.known_ids(excluding_batch=batch), "id", "left_anti")
+        """Candidate rows, one per id, whose id is in no other batch and not in the base.
+
+        When the batch's ids are few enough, they are broadcast and the table's id column is
+        probed where it is read, so the table is scanned but never shuffled; only the ids it
+        shares with the batch take part in the final anti-join. Larger batches anti-join the
+        table's distinct ids directly.
+        """
+        ids = candidates.select("id").where(F.col("id").isNotNull())
+        if ids.count() <= self.MAX_BROADCAST_IDS:
+            stored = self.read(excluding_batch=batch).select("id")
+            known = stored.join(F.broadcast(ids), "id", "left_semi")
+        else:
+            known = self.known_ids(excluding_batch=batch)
+        return candidates.join(known, "id", "left_anti")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Write ``rows`` as batch ``batch``, replacing any earlier attempt of the same batch."""

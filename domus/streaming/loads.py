@@ -199,8 +199,9 @@ class InsertOnlyLoad:
         tagged = tagged_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             reject_rows(tagged).write.mode("overwrite").parquet(f"{self.loc.rejects}/load_batch={key}")
-            firsts = first_in_landing_order(clean_rows(tagged))
+            firsts = first_in_landing_order(clean_rows(tagged)).persist(StorageLevel.MEMORY_AND_DISK)
             new = self.load_candidates(firsts, key)
+            firsts.unpersist()
             try:
                 per_file = tagged.groupBy("file_name").agg(
                     F.min("file_modified_at").alias("file_modified_at"),
@@ -227,7 +228,9 @@ class InsertOnlyLoad:
                 "overwrite"
             ).parquet(f"{self.loc.rejects}/load_batch={key}")
             firsts = first_per_key(accepted(tagged), "id", ["delivery_seq"], columns=list(CLEAN_COLUMNS))
+            firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
             self.load_candidates(firsts, key).unpersist()
+            firsts.unpersist()
             self.refresh_stats(key)
         finally:
             tagged.unpersist()

@@ -54,3 +54,13 @@ def test_partner_queries_derive_prices_once(spark, small_tables):
         plan = _plan(getattr(Q, name)(spark, small_tables))
         assert plan.count("regexp_extract(") == 1, name
         assert plan.count("format_number(") <= 1, name
+
+
+def test_store_probes_table_ids_with_broadcast_batch_ids(spark, small_tables):
+    from domus.session import scratch_dir
+    from domus.sources.tables import ListingStore, read_loaded_listings
+
+    store = ListingStore(spark, scratch_dir(spark, "plan-store") + "/batches", read_loaded_listings(spark, small_tables))
+    candidates = read_loaded_listings(spark, small_tables).where("id IS NOT NULL")
+    plan = _plan(store.new_rows(candidates, 1))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
