@@ -5,6 +5,7 @@ Both write under a folder of their own and never touch the table they read.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from domus.operators.dedup import rows_with_new_keys
@@ -22,10 +23,11 @@ def watermark_load(spark: SparkSession, lines: DataFrame, loaded: DataFrame, wor
     mark = loaded.agg(F.max("scraping_date")).first()[0]
     rows = clean_rows(tagged_lines(lines, keep_line=False))
     recent = rows.where(F.col("scraping_date") > F.lit(mark))
-    fresh = first_in_source_order(recent).select(*CLEAN_COLUMNS)
+    fresh = first_in_source_order(recent).select(*CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     store = ListingStore(spark, f"{work_dir}/batches", loaded)
     batch = 1
     store.write_batch(store.new_rows(fresh, batch), batch)
+    fresh.unpersist()
     appended = spark.read.parquet(f"{work_dir}/batches/{ListingStore.BATCH}={batch}").select(*CLEAN_COLUMNS)
     new_mark = store.read().agg(F.max("scraping_date").alias("watermark"))
     overwrite_table(new_mark, f"{work_dir}/watermark")

@@ -8,6 +8,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from domus.functions.dates import normalize_date
@@ -378,11 +379,12 @@ def insert_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_to_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the new feed listings to the loaded table as one batch; a repeated append adds nothing."""
     store = ListingStore(spark, f"{scratch_dir(spark, 'append-to-loaded')}/batches", read_loaded_listings(spark, tables_dir))
-    fresh = _loaded_from_feed(spark, tables_dir).select(*CLEAN_COLUMNS)
+    fresh = _loaded_from_feed(spark, tables_dir).select(*CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     batch = 1
     store.write_batch(store.new_rows(fresh, batch), batch)
     # The same batch again, as after a stop: it replaces its own rows and adds none.
     store.write_batch(store.new_rows(fresh, batch), batch)
+    fresh.unpersist()
     return store.read()
 
 
