@@ -56,3 +56,9 @@ def test_typed_delivery_stream_matches_batch_load(spark, odd_tables):
     new = batch.join(base.select("id").where("id is not null").distinct(), "id", "left_anti")
     expected = base.unionByName(new).collect()
     assert_same_rows(SQ.typed_delivery_stream(spark, odd_tables).collect(), expected)
+
+
+def test_stream_counters_agree_with_batch_accounting(spark, small_tables):
+    counters = {r.file_name: r.offered for r in SQ.load_counters(spark, small_tables).collect()}
+    accounting = {r.file_name: r.lines - r.rejected for r in Q.line_accounting(spark, small_tables).collect()}
+    assert counters == accounting
