@@ -338,18 +338,22 @@ def date_range_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded rows whose price per square metre lies in the default range, both ends included."""
     return read_loaded_listings(spark, tables_dir).where(price_range(D.min_price_per_sqm, D.max_price_per_sqm))
 
 
 def filter_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded rows of the allowed property types, matched exactly (case-sensitive, no trimming)."""
     return read_loaded_listings(spark, tables_dir).where(type_in(D.property_types))
 
 
 def filter_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded rows scraped strictly after the default cut-off, comparing the date text."""
     return read_loaded_listings(spark, tables_dir).where(date_after(D.min_date))
 
 
 def filter_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded rows meeting all three default criteria."""
     return apply_criteria(read_loaded_listings(spark, tables_dir), D)
 
 
@@ -406,16 +410,19 @@ def _partner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner scrape dates normalised: eight-character values dashed, others unchanged."""
     rows = _partner(spark, tables_dir).where(F.col("scraping_date").isNotNull())
     return rows.select("delivery_seq", normalize_date(F.col("scraping_date")).alias("scraping_date")).dropDuplicates(["delivery_seq"])
 
 
 def extract_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner prices read from their text: the first digit run, spaces removed."""
     rows = _partner(spark, tables_dir).where(F.col("raw_price").isNotNull())
     return rows.select("delivery_seq", extract_price(F.col("raw_price")).alias("price")).dropDuplicates(["delivery_seq"])
 
 
 def price_per_sqm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner price per square metre, rounded half-even to cents, where price and area allow it."""
     rows = computed_once(_partner(spark, tables_dir).withColumn("price", extract_price(F.col("raw_price"))), "partner_prices")
     area = F.col("living_area")
     ok = F.col("price").isNotNull() & area.isNotNull() & ~F.isnan(area) & (area > 0)
@@ -425,22 +432,26 @@ def price_per_sqm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_missing_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows whose price text yields a price (zero included)."""
     rows = _partner(spark, tables_dir).select("delivery_seq", extract_price(F.col("raw_price")).alias("price"))
     return computed_once(rows, "partner_prices").where(F.col("price").isNotNull()).dropDuplicates(["delivery_seq"])
 
 
 def drop_nonpositive_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows whose living area is not zero or negative (NaN is kept for a later step)."""
     area = F.col("living_area")
     rows = _partner(spark, tables_dir).where(area.isNotNull() & ~(area <= 0))
     return rows.select("delivery_seq", "living_area").dropDuplicates(["delivery_seq"])
 
 
 def project_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted partner rows in the clean layout: price and ratio derived, raw price dropped."""
     tagged = tag_partner_rows(_partner(spark, tables_dir))
     return accepted(tagged).select("delivery_seq", *CLEAN_COLUMNS).dropDuplicates(["delivery_seq"])
 
 
 def typed_rows_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows that fail validation, with the first rule each fails."""
     tagged = tag_partner_rows(_partner(spark, tables_dir))
     return rejected(tagged).select("delivery_seq", "id", "reject_reason").dropDuplicates(["delivery_seq"])
 
