@@ -19,6 +19,7 @@ from domus.sources.feed import read_jsonl_files
 
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
+    """Command-line options: the input, the output folder and the publication criteria."""
     p = argparse.ArgumentParser(prog="domus", description=__doc__.splitlines()[0])
     src = p.add_mutually_exclusive_group(required=True)
     src.add_argument("--input", help="folder or glob of JSON Lines crawl files")
@@ -34,6 +35,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def main(argv: list[str] | None = None) -> dict:
+    """Run load, publication and statistics; print and return the run summary."""
     args = parse_args(sys.argv[1:] if argv is None else argv)
     criteria = Criteria(
         min_price_per_sqm=args.min_price_per_sqm,

@@ -17,19 +17,23 @@ MAX_BROADCAST_CRITERIA = 10_000
 
 
 def price_range(lo: float | Column, hi: float | Column) -> Column:
+    """Price per square metre between ``lo`` and ``hi``, both included."""
     ratio = F.col("price_per_square_meter")
     return (ratio >= lo) & (ratio <= hi)
 
 
 def type_in(types: tuple[str, ...] | list[str]) -> Column:
+    """Property type equal to one of ``types``; false for an empty list."""
     return F.col("property_type").isin(*types) if types else F.lit(False)
 
 
 def date_after(min_date: str | Column) -> Column:
+    """Scrape date after ``min_date``, compared as text by code point."""
     return F.col("scraping_date") > min_date
 
 
 def criteria_condition(c: Criteria = DEFAULT_CRITERIA) -> Column:
+    """All three publication tests of ``c`` as one condition (NULL when a tested value is NULL)."""
     return price_range(c.min_price_per_sqm, c.max_price_per_sqm) & type_in(c.property_types) & date_after(c.min_date)
 
 

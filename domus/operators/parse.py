@@ -96,10 +96,12 @@ def tag_feed(lines: DataFrame) -> DataFrame:
 
 
 def accepted(tagged: DataFrame) -> DataFrame:
+    """Tagged rows that no rule rejects."""
     return tagged.where(F.col("reject_reason").isNull())
 
 
 def rejected(tagged: DataFrame) -> DataFrame:
+    """Tagged rows with a reject reason."""
     return tagged.where(F.col("reject_reason").isNotNull())
 
 

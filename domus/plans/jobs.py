@@ -89,6 +89,7 @@ def full_refresh_load(lines: DataFrame, loaded_path: str, rejects_path: str) ->
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """A written clean listing table, read with its declared schema."""
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
