@@ -22,29 +22,14 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
-from domus.llm.words import slices
+from domus.llm.words import Memory, slices
 
 SPACE = "▁"
-CACHED = 400_000
 CACHED_LENGTH = 40
 _FAR = float("inf")
 _RUNS = re.compile(" *[^ ]+| +")
 
 
-class _Memory(dict):
-    """Results of a function by its argument, dropped altogether when there are too many."""
-
-    def __init__(self, function):
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, key):
-        if len(self) >= CACHED:
-            self.clear()
-        found = self[key] = self.function(key)
-        return found
-
-
 class PieceCodec:
     """Encoder and decoder for one BPE vocabulary with byte fallback.
 
@@ -120,7 +105,7 @@ class PieceCodec:
         return pa.array([plain.get(k, lambda p: p.replace(SPACE, " ").encode())(p) for p, k in zip(self.pieces, self.kinds)], pa.binary())
 
     @cached_property
-    def _compatible(self) -> _Memory:
+    def _compatible(self) -> Memory:
         """By the left and then the right of two tokens, whether merging leaves their border alone.
 
         Of merges with equal priority the leftmost is first. The start of a text and characters without
@@ -146,7 +131,7 @@ class PieceCodec:
                 else:
                     j += 1
 
-        return _Memory(lambda before: _Memory(partial(compatible, before)))
+        return Memory(lambda before: Memory(partial(compatible, before)))
 
     def _encode_run(self, run: str) -> bytes:
         """Ids of a run, as 32-bit numbers."""
@@ -168,8 +153,8 @@ class PieceCodec:
         return out.tobytes()
 
     @cached_property
-    def _run_ids(self) -> _Memory:
-        return _Memory(self._encode_run)
+    def _run_ids(self) -> Memory:
+        return Memory(self._encode_run)
 
     def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
         """Ids of each text.

@@ -8,15 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from domus.llm.decontamination import contaminated
+from domus.llm.html_text import extract_text
+from domus.llm.language_model import judge_language
 from domus.llm.line_dedup import deduplicate_lines
 from domus.llm.near_duplicates import near_duplicates
+from domus.llm.personal_data import KINDS, find_personal_data
 from domus.llm.pieces import PieceCodec, encode_documents
 from domus.llm.quality_rules import judge_quality
+from domus.llm.token_counts import PieceCounter, count_tokens
+from domus.llm.url_filter import judge_urls
 from domus.sources.tables import table_path
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the folder."""
@@ -28,6 +35,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of what the patterns find, and all spans."""
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    found = find_personal_data(read(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("patterns", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("patterns").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule statistics of each document, whether the fixed rules reject it, and the verdict."""
     return judge_quality(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
@@ -58,3 +76,40 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of each document, named by its smallest id."""
     return near_duplicates(read(spark, tables_dir, "documents"), percent=85)
+
+
+def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and greedy word pieces of each document.
+
+    The word pieces are those of the SentencePiece vocabulary: pieces after a space start a word.
+    """
+    codec = PieceCodec.load(tokenizer_file("piece_bpe_32k.model"))
+    counter = PieceCounter((p[1:] for p in codec.ids if p[0] == " "), (p for p in codec.ids if p[0] != " "))
+    return count_tokens(read(spark, tables_dir, "documents"), counter)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of each page.
+
+    Pages have no labels of their own. A page whose title is the start of labelled documents takes
+    what most of their labels say of their quality.
+    """
+    pages = read(spark, tables_dir, "pages")
+    text = F.col("text")
+    for character, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        text = F.replace(text, F.lit(character), F.lit(name))
+    starts = read(spark, tables_dir, "documents").select("doc_id", F.xxhash64(F.left(text, F.lit(60))).alias("start"))
+    labels = read(spark, tables_dir, "labels").where("quality in (0, 1)").select("doc_id", "quality")
+    known = starts.join(labels, "doc_id").groupBy("start").agg((F.avg("quality") < 0.5).cast("int").alias("bad"))
+    titles = pages.select("url", F.xxhash64(F.regexp_extract("html", "(?s)<title>(.*?)</title>", 1)).alias("start"))
+    return judge_urls(pages, URL_RULES, titles.join(known, "start").select("url", "bad"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_text(read(spark, tables_dir, "pages"))
+
+
+def language_model_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of each document under a model of the documents labelled good, and the verdict."""
+    return judge_language(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))

@@ -16,6 +16,21 @@ import pyarrow.compute as pc
 import xxhash
 
 SLICE_BYTES = 4_000_000
+CACHED = 400_000
+
+
+class Memory(dict):
+    """Results of a function by its argument, dropped altogether when there are too many."""
+
+    def __init__(self, function):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= CACHED:
+            self.clear()
+        found = self[key] = self.function(key)
+        return found
 
 
 class Words(NamedTuple):
