@@ -2,23 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than the cluster has cores before CPU-heavy work.
+import uuid
 
-    A file scan cannot split a Parquet row group, so a small table may arrive as one partition and
-    parse on one core. Such an input is, by that fact, at most a few row groups, so a round-robin
-    repartition is cheap; an input with enough partitions (any large one) is left untouched. Row
-    order is carried by columns, never by partition order. Streams are left as they arrive.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+from pyspark.sql import DataFrame, functions as F
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -34,6 +20,6 @@ def computed_once(df: DataFrame, name: str) -> DataFrame:
     each column by its defining expression; an expensive derivation (JSON parsing, regular
     expressions, exact rounding) then runs inside the filter and again in the projection, once
     per reference. Filters are not pushed through an observation, which also publishes the row
-    count under ``name`` as a metric of the run.
+    count as a metric of the run, under ``name`` and a suffix that sets each use apart.
     """
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+    return df.observe(f"{name}_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("rows"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from domus.operators.dedup import first_per_key
-from domus.operators.layout import spread_small_input
+from domus.operators.layout import computed_once
 from domus.operators.parse import accepted, rejected, tag_feed
 from domus.schema import CLEAN_COLUMNS
 
@@ -29,17 +29,13 @@ def tagged_lines(lines: DataFrame, *, keep_line: bool = True) -> DataFrame:
     so a report that needs no ``line_id`` or landing time never reads them.
     """
     pos = _positions(lines)
-    tagged = tag_feed(spread_small_input(lines.select(*pos, "line")))
+    tagged = tag_feed(lines.select(*pos, "line"))
     cols = [*pos, *CLEAN_COLUMNS, "reject_reason"]
     if keep_line:
         cols.append(F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"))
     # Observing the outcome also keeps later filters on it above the parse: a filter pushed below
     # the projections would inline the whole derivation into one condition, evaluated per reference.
-    return tagged.select(*cols).observe(
-        "feed_lines_tagged",
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
-    )
+    return computed_once(tagged.select(*cols), "feed_lines_tagged")
 
 
 def clean_rows(tagged: DataFrame) -> DataFrame:

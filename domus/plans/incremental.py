@@ -10,28 +10,55 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from domus.operators.dedup import rows_with_new_keys
 from domus.plans.feed import LANDING_ORDER, clean_rows, first_in_source_order, tagged_lines
-from domus.schema import CLEAN_COLUMNS
+from domus.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from domus.sources.tables import ListingStore, overwrite_table
 
 
+def newest_date(rows: DataFrame) -> str | None:
+    """The greatest ``scraping_date``, as text, that begins with a real calendar date YYYY-MM-DD."""
+    day = F.substring("scraping_date", 1, 10)
+    real = day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
+    return rows.where(real).agg(F.max("scraping_date")).first()[0]
+
+
 def watermark_load(spark: SparkSession, lines: DataFrame, loaded: DataFrame, work_dir: str) -> DataFrame:
     """Append feed rows scraped after the newest loaded date whose id is not loaded; store the new mark.
 
-    The mark is the greatest non-null ``scraping_date`` of the loaded table, compared as text. The
-    appended rows are returned; the table with them and the new mark are written under ``work_dir``.
+    The table is ``loaded`` with the batches that earlier runs wrote under ``work_dir``; each run adds
+    a batch of its own, so a repeated run adds nothing. The mark is the one that the last run stored,
+    or else the newest date of ``loaded``; without any date, every row counts as newer. The rows that
+    this run appended are returned.
     """
-    mark = loaded.agg(F.max("scraping_date")).first()[0]
+    store = ListingStore(spark, f"{work_dir}/batches", loaded)
+    batch = store.last_batch() + 1
+    mark = newest_date(loaded) if batch == 1 else _stored_mark(spark, work_dir)
     rows = clean_rows(tagged_lines(lines, keep_line=False))
-    recent = rows.where(F.col("scraping_date") > F.lit(mark))
+    recent = rows if mark is None else rows.where(F.col("scraping_date") > F.lit(mark))
     fresh = first_in_source_order(recent).select(*CLEAN_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    store = ListingStore(spark, f"{work_dir}/batches", loaded)
-    batch = 1
-    store.write_batch(store.new_rows(fresh, batch), batch)
+    new = store.new_rows(fresh, batch).persist(StorageLevel.MEMORY_AND_DISK)
+    reached = max(filter(None, (mark, newest_date(new))), default=None)
+    marks = spark.createDataFrame([(batch, reached)], "batch long, watermark string")
+    marks.write.mode("overwrite").parquet(f"{work_dir}/watermark/run={batch}")
+    store.write_batch(new, batch)
+    new.unpersist()
     fresh.unpersist()
-    appended = spark.read.parquet(f"{work_dir}/batches/{ListingStore.BATCH}={batch}").select(*CLEAN_COLUMNS)
-    new_mark = store.read().agg(F.max("scraping_date").alias("watermark"))
-    overwrite_table(new_mark, f"{work_dir}/watermark")
-    return appended
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{work_dir}/batches/{ListingStore.BATCH}={batch}")
+
+
+def _stored_mark(spark: SparkSession, work_dir: str) -> str | None:
+    """The mark of the last run whose batch was written."""
+    last = ListingStore(spark, f"{work_dir}/batches").last_batch()
+    marks = spark.read.schema("batch long, watermark string").parquet(f"{work_dir}/watermark")
+    return marks.where(F.col("batch") <= last).agg(F.max_by("watermark", "batch")).first()[0]
+
+
+def _last_version(spark: SparkSession, work_dir: str) -> int:
+    """Number of the newest completely written version; 0 if there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(work_dir)
+    fs, last = folder.getFileSystem(spark._jsc.hadoopConfiguration()), 0
+    while fs.exists(folder.suffix(f"/version-{last + 1}/_SUCCESS")):
+        last += 1
+    return last
 
 
 def upsert(spark: SparkSession, lines: DataFrame, loaded: DataFrame, work_dir: str) -> DataFrame:
@@ -40,18 +67,24 @@ def upsert(spark: SparkSession, lines: DataFrame, loaded: DataFrame, work_dir: s
     For each id the feed offers, its latest accepted row in landing order replaces every stored row
     of that id (or is inserted when the id is new); stored rows of other ids, NULL ids included,
     are kept as they are. ``change`` tells which: ``inserted``, ``updated`` or ``unchanged``.
+    Each run writes a version of its own under ``work_dir`` and builds on the last complete one;
+    ``loaded`` is what the first run builds on.
     """
+    last = _last_version(spark, work_dir)
+    if last:
+        loaded = spark.read.schema(CLEAN_SCHEMA).parquet(f"{work_dir}/version-{last}")
     rows = clean_rows(tagged_lines(lines, keep_line=False))
     # The latest row in landing order wins: the maximum of a struct led by the landing position.
     latest = rows.groupBy("id").agg(
         F.max(F.struct(*[F.col(c) for c in LANDING_ORDER], *[F.col(c) for c in CLEAN_COLUMNS[1:]])).alias("_last")
-    ).select("id", *[F.col(f"_last.{c}").alias(c) for c in CLEAN_COLUMNS[1:]])
+    ).select("id", *[F.col(f"_last.{c}").alias(c) for c in CLEAN_COLUMNS[1:]]).persist(StorageLevel.MEMORY_AND_DISK)
     stored_ids = loaded.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_stored", F.lit(True))
     changed = latest.join(stored_ids, "id", "left").select(
         *CLEAN_COLUMNS, F.when(F.col("_stored"), F.lit("updated")).otherwise(F.lit("inserted")).alias("change")
     )
     kept = rows_with_new_keys(loaded, latest).select(*CLEAN_COLUMNS, F.lit("unchanged").alias("change"))
     merged = kept.unionByName(changed)
-    target = f"{work_dir}/version-1"
+    target = f"{work_dir}/version-{last + 1}"
     overwrite_table(merged, target)
+    latest.unpersist()
     return spark.read.parquet(target).select(*CLEAN_COLUMNS, "change")

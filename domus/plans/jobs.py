@@ -20,7 +20,7 @@ from domus.operators.parse import accepted, rejected, tag_partner_rows
 from domus.operators.stats import municipality_stats, top_municipalities, type_stats
 from domus.plans.feed import clean_rows, first_in_source_order, reject_rows, tagged_lines
 from domus.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, DEFAULT_CRITERIA, Criteria, require_columns
-from domus.sources.tables import overwrite_table
+from domus.sources.tables import overwrite_table, refuse_own_source
 
 
 @dataclass
@@ -58,6 +58,7 @@ def write_audited(df: DataFrame, path: str, what: str) -> int:
     Returns the row count from the audit.
     """
     df = require_columns(df)
+    refuse_own_source(df, path)
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         audit = constraint_audit(df).first()
@@ -75,6 +76,7 @@ def full_refresh_load(lines: DataFrame, loaded_path: str, rejects_path: str) ->
     One narrow stage parses every line; its slim result is persisted and feeds both the reject
     quarantine and the de-duplication, which shuffles once on the id.
     """
+    refuse_own_source(lines, loaded_path, rejects_path)
     tagged = tagged_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects_seen = Observation("rejects")
@@ -104,6 +106,7 @@ def filter_and_publish(spark: SparkSession, loaded_path: str, published_path: st
 
 def typed_delivery_load(rows: DataFrame, loaded_path: str, rejects_path: str) -> LoadCounts:
     """Full load of typed partner rows: validate, derive, keep the first row per id by delivery."""
+    refuse_own_source(rows, loaded_path, rejects_path)
     tagged = tag_partner_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = rejected(tagged).select("delivery_seq", "id", "reject_reason").dropDuplicates(["delivery_seq"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from domus.operators.layout import broadcast_if_small
 from domus.operators.ranking import with_running_offset
 from domus.schema import FEED_LINES_SCHEMA
+from domus.session import scratch_dir
 from domus.sources.tables import table_path
 
 
@@ -32,8 +33,9 @@ def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True,
     Large files are split across tasks, so a line's number is the number of lines in the earlier
     splits of its file plus its place in its own split. Within a task, rows keep file order and
     ``monotonically_increasing_id`` counts them; one aggregate row per (file, split) gives the
-    offsets. A file scan splits and orders its input the same way every time it runs, so the
-    aggregate and the lines agree, also when a lost task is recomputed. With ``line_ids``,
+    offsets. The files are scanned once, and what this scan saw is stored as a table in the shared
+    checkpoint folder: another scan may split the files in other places, for instance when the
+    cluster has grown. With ``line_ids``,
     ``line_id`` numbers all lines in (file, line) order: the lines of earlier files, from per-file
     totals, plus the line number. Only the split table is moved; the lines are never shuffled.
     """
@@ -45,6 +47,9 @@ def read_jsonl_files(spark: SparkSession, path: str, *, recursive: bool = True,
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.monotonically_increasing_id().alias("_pos"),
     )
+    stored = scratch_dir(spark, "jsonl-lines")
+    raw.write.parquet(stored)
+    raw = spark.read.parquet(stored)
     splits = raw.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per split of a file: a window over the splits of one file stays small.
     per_file = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)

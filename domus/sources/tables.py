@@ -6,6 +6,7 @@ old files before the new ones exist, so a self-overwrite loses the data.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -18,6 +19,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name filter with which a file stream reads all of table ``name``.
+
+    A table that is a folder of part files is streamed itself. A table that is one file can't be a
+    stream's source, so the folder above is, filtered to that file.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), None
+    return tables_dir, f"{name}.parquet"
+
+
 def read_listing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed partner deliveries."""
     return spark.read.schema(LISTING_ROWS_SCHEMA).parquet(table_path(tables_dir, "listing_rows"))
@@ -37,13 +50,25 @@ def _input_locations(df: DataFrame) -> set[str]:
     return {p.rstrip("/") for p in df.inputFiles()}
 
 
+def _bare(location: str) -> str:
+    """A location without its scheme, whether written with one slash or three."""
+    return "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", location).strip("/") + "/"
+
+
+def refuse_own_source(df: DataFrame, *paths: str) -> None:
+    """Raise if ``df`` reads from one of ``paths``.
+
+    A persisted frame no longer shows its files, so jobs check before they persist.
+    """
+    sources = [_bare(location) for location in _input_locations(df)]
+    for path in paths:
+        if any(source.startswith(_bare(path)) for source in sources):
+            raise ValueError(f"refusing to overwrite {path}: the written frame reads from it")
+
+
 def overwrite_table(df: DataFrame, path: str, *, partition_by: Iterable[str] = ()) -> None:
     """Replace the table at ``path`` with ``df``; refuse when ``df`` reads from ``path``."""
-    target = path.rstrip("/")
-    for location in _input_locations(df):
-        bare = location.split("://", 1)[-1]
-        if location == target or location.startswith(target + "/") or bare.startswith(target.split("://", 1)[-1] + "/"):
-            raise ValueError(f"refusing to overwrite {path}: the written frame reads from it")
+    refuse_own_source(df, path)
     writer = df.write.mode("overwrite")
     parts = list(partition_by)
     if parts:
@@ -93,6 +118,12 @@ class ListingStore:
             out = out.unionByName(p)
         return out
 
+    def last_batch(self) -> int:
+        """The highest key of a written batch; 0 if there is none."""
+        batches = self._batches()
+        found = None if batches is None else batches.agg(F.max(self.BATCH)).first()[0]
+        return found or 0
+
     def known_ids(self, *, excluding_batch: int | None = None) -> DataFrame:
         """Distinct non-null ids already in the table (outside ``excluding_batch``)."""
         return self.read(excluding_batch=excluding_batch).select("id").where(F.col("id").isNotNull()).distinct()

@@ -35,6 +35,9 @@ PARTIALS_SCHEMA = T.StructType(
     [
         T.StructField("property_type", T.StringType()),
         T.StructField("n", T.LongType()),
+        T.StructField("n_price", T.LongType()),
+        T.StructField("n_area", T.LongType()),
+        T.StructField("n_ratio", T.LongType()),
         T.StructField("sum_price", T.DoubleType()),
         T.StructField("sum_area", T.DoubleType()),
         T.StructField("sum_ratio", T.DoubleType()),
@@ -94,6 +97,9 @@ def stats_partials(rows: DataFrame, criteria: Criteria) -> DataFrame:
     """Mergeable per-type sums and extremes of the rows that meet ``criteria``."""
     return apply_criteria(rows, criteria).groupBy("property_type").agg(
         F.count(F.lit(1)).alias("n"),
+        F.count("price").alias("n_price"),
+        F.count("living_area").alias("n_area"),
+        F.count("price_per_square_meter").alias("n_ratio"),
         F.sum("price").alias("sum_price"),
         F.sum("living_area").alias("sum_area"),
         F.sum("price_per_square_meter").alias("sum_ratio"),
@@ -106,9 +112,9 @@ def finish_stats(partials: DataFrame) -> DataFrame:
     """Type statistics from running totals (one row per type, or several to be merged)."""
     merged = partials.groupBy("property_type").agg(
         F.sum("n").alias("count"),
-        (F.sum("sum_price") / F.sum("n")).alias("avg_price"),
-        (F.sum("sum_area") / F.sum("n")).alias("avg_area"),
-        (F.sum("sum_ratio") / F.sum("n")).alias("avg_price_per_sqm"),
+        F.try_divide(F.sum("sum_price"), F.sum("n_price")).alias("avg_price"),
+        F.try_divide(F.sum("sum_area"), F.sum("n_area")).alias("avg_area"),
+        F.try_divide(F.sum("sum_ratio"), F.sum("n_ratio")).alias("avg_price_per_sqm"),
         F.min("min_ratio").alias("min_price_per_sqm"),
         F.max("max_ratio").alias("max_price_per_sqm"),
     )
@@ -166,7 +172,7 @@ class InsertOnlyLoad:
         if earlier:
             fresh = self._totals(earlier[-1]).unionByName(fresh)
         totals = fresh.groupBy("property_type").agg(
-            F.sum("n").alias("n"),
+            *(F.sum(c).alias(c) for c in ("n", "n_price", "n_area", "n_ratio")),
             F.sum("sum_price").alias("sum_price"),
             F.sum("sum_area").alias("sum_area"),
             F.sum("sum_ratio").alias("sum_ratio"),

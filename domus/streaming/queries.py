@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from domus.operators.ranking import with_global_index
 from domus.session import scratch_dir
-from domus.sources.tables import read_loaded_listings
+from domus.sources.tables import read_loaded_listings, stream_source
 from domus.streaming.loads import InsertOnlyLoad, LoadLocations, start_reject_sink
 
 
 def run_feed_load(spark: SparkSession, tables_dir: str, purpose: str) -> InsertOnlyLoad:
     """Stream ``feed_lines`` into a table that starts as ``loaded_listings``; wait until done."""
     load = InsertOnlyLoad(spark, LoadLocations(scratch_dir(spark, purpose)), base=read_loaded_listings(spark, tables_dir))
-    load.start_feed(tables_dir, file_glob="feed_lines.parquet").awaitTermination()
+    source, file_glob = stream_source(spark, tables_dir, "feed_lines")
+    load.start_feed(source, file_glob=file_glob).awaitTermination()
     return load
 
 
@@ -51,12 +52,14 @@ def streaming_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_reject_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed lines, quarantined by a checkpointed stream with an exactly-once sink."""
     work = scratch_dir(spark, "streaming-reject-sink")
-    start_reject_sink(spark, tables_dir, f"{work}/rejects", f"{work}/checkpoint", file_glob="feed_lines.parquet").awaitTermination()
+    source, file_glob = stream_source(spark, tables_dir, "feed_lines")
+    start_reject_sink(spark, source, f"{work}/rejects", f"{work}/checkpoint", file_glob=file_glob).awaitTermination()
     return spark.read.parquet(f"{work}/rejects")
 
 
 def typed_delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded table after streaming partner deliveries into it, insert-only by id."""
     load = InsertOnlyLoad(spark, LoadLocations(scratch_dir(spark, "typed-delivery-stream")), base=read_loaded_listings(spark, tables_dir))
-    load.start_deliveries(tables_dir, file_glob="listing_rows.parquet").awaitTermination()
+    source, file_glob = stream_source(spark, tables_dir, "listing_rows")
+    load.start_deliveries(source, file_glob=file_glob).awaitTermination()
     return load.table()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import re
+
 import duckdb
 import pytest
 
@@ -195,12 +198,20 @@ def test_criteria_set_reports(spark, model):
     assert_same_rows([(t.set_id, t["rank"], t.municipality, t["count"]) for t in top], want)
 
 
+def _starts_with_a_date(text):
+    try:
+        return bool(re.match(r"\d{4}-\d{2}-\d{2}", text)) and bool(datetime.date.fromisoformat(text[:10]))
+    except ValueError:
+        return False
+
+
 def test_insert_new_ids_and_watermark(spark, model):
     stored = duckdb.sql(f"SELECT id, scraping_date FROM '{model['tables']}/loaded_listings.parquet'").fetchall()
     known = {i for i, _ in stored if i is not None}
     fresh = [tuple(r[c] for c in CLEAN_COLUMNS) for r in model["loaded"] if r["id"] not in known]
     assert_same_rows(Q.insert_new_ids(spark, model["tables"]).collect(), fresh)
-    mark = max(d for _, d in stored if d is not None)
+    # Only real calendar dates set the mark: as text, 31/12/2019 would outrank every newer date.
+    mark = max(d for _, d in stored if d is not None and _starts_with_a_date(d))
     recent = [r for r in model["clean"] if r["scraping_date"] > mark and r["id"] not in known]
     firsts = M.first_per_id(recent, lambda r: (r["file_name"], r["line_no"]))
     assert_same_rows(Q.date_watermark_load(spark, model["tables"]).collect(), [tuple(r[c] for c in CLEAN_COLUMNS) for r in firsts])

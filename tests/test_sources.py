@@ -24,7 +24,10 @@ def test_jsonl_positions_survive_file_splits(spark):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-        rows = read_jsonl_files(spark, folder).collect()
+        lines = read_jsonl_files(spark, folder)
+        # Other splits after the reader is built, as on a cluster that has grown, lose no line.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        rows = lines.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows)
