@@ -6,26 +6,30 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+import xxhash
+from pyspark.sql import DataFrame, functions as F
 
 WINDOW_LINES = 3
 
 
-def _windows(text: Column) -> Column:
-    """Every run of three lines of a text: two hashes of the lines, and where the lines are.
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of three lines of each text: a 128-bit hash of the lines, and where the lines are.
 
     Lines without a word don't count and are stepped over. A text with one or two lines has them as
     its only window.
     """
-    lines = F.filter(F.transform(F.split(text, "\n", -1), lambda line, i: F.struct(i.alias("at"), line.alias("line"))), lambda x: x.line.rlike("[^ \\t-\\r]"))
-    starts = F.when(F.size(lines) > 0, F.sequence(F.lit(1), F.greatest(F.size(lines) - WINDOW_LINES + 1, F.lit(1)))).otherwise(F.array().cast("array<int>"))
-
-    def window(start: Column) -> Column:
-        own = F.slice(lines, start, WINDOW_LINES)
-        texts = own.getField("line")
-        return F.struct(F.xxhash64(texts).alias("h1"), F.hash(texts).alias("h2"), own.getField("at").alias("lines"))
-
-    return F.transform(starts, window)
+    for batch in batches:
+        owners, hashes, places = [], [], []
+        for row, text in enumerate(batch.column("text").to_pylist()):
+            lines = [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\v\f")]
+            for first in range(max(1, len(lines) - WINDOW_LINES + 1) if lines else 0):
+                own = lines[first : first + WINDOW_LINES]
+                owners.append(row)
+                hashes.append(xxhash.xxh3_128_digest("\n".join(line for _, line in own)))
+                places.append([i for i, _ in own])
+        at = pa.array(owners, pa.int64())
+        columns = [batch.column("id").take(at), batch.column("text_hash").take(at), pa.array(hashes, pa.binary()), pa.array(places, pa.list_(pa.int32()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "window", "lines"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -34,10 +38,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``docs`` has id, text_hash and text, and so has the result, with lines in place of text. Of each
     window the first occurrence, by id, text_hash and position, stays uncovered by it.
     """
-    found = docs.select("id", "text_hash", F.explode(_windows(F.col("text"))).alias("w")).select("id", "text_hash", "w.*")
+    id_type = docs.schema["id"].dataType.simpleString()
+    found = docs.select("id", "text_hash", "text").mapInArrow(_windows, f"id {id_type}, text_hash long, window binary, lines array<int>")
     place = F.struct("id", "text_hash", "lines")
-    firsts = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = found.join(firsts, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
+    firsts = found.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = found.join(firsts, "window").where(~place.eqNullSafe(F.col("first")))
     return later.select("id", "text_hash", F.explode("lines").alias("line")).groupBy("id", "text_hash").agg(F.collect_set("line").alias("lines"))
 
 
