@@ -41,9 +41,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def joined(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal_data(read(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("patterns", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in KINDS]
-    return found.select("doc_id", *counts, F.sha2(joined("patterns").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined("patterns").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
