@@ -9,7 +9,9 @@ Spark offers the pieces. ``from_json`` with ``variant`` fields keeps each field'
 reads non-numeric numbers, and with ``allowSingleQuotes`` off it refuses single-quoted text, but it
 stops after the first value. ``json_array_length`` over ``[<text>]`` and ``[<text>,0]`` counts the
 top-level values, which must be one and two; it does not accept ``NaN``, so the non-numeric number
-words are replaced by a plain 0 in the copy it sees.
+words are replaced by a plain 0 in the copy it sees. ``from_json`` also reads ``INF``, which isn't
+JSON. A variant can't hold an object that repeats a key: the field stays NULL and the text is marked
+corrupt, so the counts decide whether such a text is JSON.
 """
 
 from __future__ import annotations
@@ -62,7 +64,7 @@ def is_single_object(stripped: Column, record: Column) -> Column:
     character, that object is the whole text, so the second tokenisation is needed only for text
     with an earlier ``}`` or with non-numeric number words (which ``json_array_length`` checks).
     """
-    has_words = stripped.contains("NaN") | stripped.contains("Infinity")
+    has_words = stripped.contains("NaN") | stripped.contains("Infinity") | stripped.contains("INF")
     neutral = F.when(has_words, F.regexp_replace(stripped, _NON_NUMERIC_NUMBERS, " 0 ")).otherwise(stripped)
     needs_count = has_words | (F.instr(stripped, "}") < F.length(stripped))
     # Any text after the first value starts with "]" (then the second count stops at one) or with
@@ -70,12 +72,15 @@ def is_single_object(stripped: Column, record: Column) -> Column:
     alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2
     one_value = ~needs_count | (alone & followed)
+    # The counts also take single quotes and control characters in strings, which JSON does not.
+    without_strings = F.regexp_replace(F.regexp_replace(stripped, r"\\.", ""), r'"[^"\x00-\x1F]*"', "")
+    readable = record.getField(CORRUPT).isNull() | (alone & followed & ~without_strings.rlike("[\"']"))
     return F.coalesce(
         stripped.startswith("{")
         & stripped.endswith("}")
         & one_value
         & record.isNotNull()
-        & record.getField(CORRUPT).isNull(),
+        & readable,
         F.lit(False),
     )
 

@@ -162,7 +162,8 @@ def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The lines are parsed once and reduced to one row per (file, id), rejected lines sharing a NULL
     id. A window over each id's reduced rows (at most one per file, however often the id repeats)
-    finds the file holding its first accepted line; a sum per file finishes the counts.
+    finds the file holding its first accepted line; a sum per file finishes the counts. Rejected rows
+    are spread over the window's partitions by file.
     """
     tagged = tagged_lines(read_feed_lines(spark, tables_dir).select(*SOURCE_ORDER, "line"), keep_line=False)
     ok = F.col("reject_reason").isNull()
@@ -173,7 +174,7 @@ def line_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(ok, F.col("line_no"))).alias("_first_line"),
     )
     first = F.min(F.when(F.col("_first_line").isNotNull(), F.struct("file_name", "_first_line"))).over(
-        Window.partitionBy("_id")
+        Window.partitionBy("_id", F.when(F.col("_id").isNull(), F.col("file_name")))
     )
     marked = per_file_id.withColumn(
         "_wins", F.col("_id").isNotNull() & (first.getField("file_name") == F.col("file_name"))

@@ -75,6 +75,16 @@ LINES = [
     obj(description="ends with NaN, and Infinity inside text"),
     '{"id":"u1","raw_price":"\\u20ac 250 000","living_area":50.0,"property_type":"apartment","municipality":"Z\\u00fcrich","scraping_date":"20200101"}',
     obj() + "\r",
+    obj(id={"a": 1, "b": 2}).replace('"b"', '"a"'),
+    obj(living_area={"a": 1, "b": 2}).replace('"b"', '"a"'),
+    obj(id={"a": 1, "b": 2}).replace('"b"', '"a"') + " {}",
+    obj(extra_key={"a": 1, "b": 2}).replace('"b"', '"a"'),
+    obj().replace('"living_area": 100', '"living_area": -INF'),
+    obj(extra_key=1).replace('"extra_key": 1', '"extra_key": INF'),
+    obj(municipality="INFWIL"),
+    obj(id={"a": "it's \\ \"", "b": 2}).replace('"b"', '"a"'),
+    obj(id={"a": 1, "b": 2}).replace('"b"', "'a'"),
+    obj(id={"a": 1, "b": 2}).replace('"b"', '"a"').replace("Testwil", "Test\twil"),
 ]
 
 
