@@ -194,13 +194,16 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, *, id_column: st
 
     ``labels`` has the id column and quality (1 good, 0 bad); other values, null ids and labels
     without a document are ignored. The forest grows on at most ``fit_rows`` labelled documents that
-    the fixed rules accept, taken by a hash of their id. The cut is the lowest score, to a thousandth, at which no more than the share
-    ``good_rejected`` of all such documents labelled good is rejected. Without labelled documents there
-    is no forest and no cut.
+    the fixed rules accept, taken by a hash of their id. The cut is the lowest score, to a thousandth,
+    at which no more than the share ``good_rejected`` of all such documents labelled good is rejected.
+    Without labelled documents there is no forest and no cut.
     """
     labelled = statistics.join(labels.where("quality in (0, 1)").select(id_column, F.col("quality").cast("int").alias("good")), id_column)
     labelled = labelled.where((F.col("n_words") >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= MAX_REPEATED_PERCENT * F.col("n_words")))
-    sample = labelled.orderBy(F.xxhash64(id_column), *STATISTICS).limit(fit_rows).select(*STATISTICS, *EXTRA).toPandas()
+    # Each task sends its first rows to the driver; the share keeps them to fit_rows in all.
+    share = fit_rows / max(labelled.count(), 1)
+    drawn = labelled.where(F.xxhash64(id_column) / 2.0**64 + 0.5 <= share)
+    sample = drawn.orderBy(F.xxhash64(id_column), *STATISTICS).limit(fit_rows).select(*STATISTICS, *EXTRA).toPandas()
     if sample.empty:
         return QualityModel(None, np.inf)
     model = QualityModel(IsolationForest.grow(_features(sample.to_numpy())), np.inf)
