@@ -7,7 +7,7 @@ import re
 
 import pyarrow as pa
 
-from domus.llm.quality_rules import STATISTICS, judge_quality, keep_good, text_statistics
+from domus.llm.quality_rules import STATISTICS, fit_quality_model, judge_quality, keep_good, rule_statistics, text_statistics
 
 
 def _plain(text):
@@ -48,6 +48,17 @@ def test_junk_goes_and_good_documents_stay(spark):
     assert {r.doc_id for r in keep_good(docs, labels).collect()} == kept
 
 
+def test_a_sample_of_the_labelled_documents_is_enough_to_fit(spark):
+    docs, labels = _made_up(5)
+    kinds = {i: kind for i, _, kind in docs}
+    statistics = rule_statistics(spark.createDataFrame(docs, "doc_id long, text string, kind string"))
+    model = fit_quality_model(statistics, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), fit_rows=100)
+    rows = statistics.toPandas()
+    rejected = {i for i, score in zip(rows.doc_id, model.scores(rows.drop(columns="doc_id").to_numpy())) if score >= model.cut}
+    assert not any(kinds[i] == "good" for i, _, _ in labels if i in rejected)
+    assert len(rejected) >= 0.8 * sum(kind != "good" for kind in kinds.values())
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, None, None), (2, "", "x"), (None, text, "x"), (4, text, None), (4, text, None), (5, "z " * 200_000, "x")]
