@@ -7,12 +7,15 @@ passed as literals, so quotes in a value are ordinary characters.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from domus.schema import DEFAULT_CRITERIA, Criteria
+from domus.session import checkpoint_root
 
-# Criteria tables are configuration; beyond this many rows they are joined in chunks, each of which
-# is small enough to broadcast.
+# Criteria tables are configuration; beyond this many (set, type) rows, each of a few short values, they
+# are joined in chunks, each of which is small enough to broadcast.
 MAX_BROADCAST_CRITERIA = 10_000
 
 
@@ -57,21 +60,19 @@ def select_by_criteria_sets(listings: DataFrame, filter_sets: DataFrame) -> Data
     """Every (set, listing) pair where the listing passes the set's criteria, with ``set_id`` first.
 
     The sets are exploded to one row per allowed type and joined on the type, with the range and
-    date tests as join conditions, so the listings are never shuffled. The sets are broadcast only
-    after their row count is checked; a larger criteria table is joined in chunks of that size.
+    date tests as join conditions, so the listings are never shuffled. The exploded rows are counted
+    before they are broadcast; more than ``MAX_BROADCAST_CRITERIA`` are joined in chunks of about that
+    size, against listings that are computed once and stored in the shared checkpoint folder.
     """
     sets = criteria_set_types(filter_sets)
-    n_sets = filter_sets.count()
-    if n_sets <= MAX_BROADCAST_CRITERIA:
+    n_chunks = max(1, math.ceil(sets.count() / MAX_BROADCAST_CRITERIA))
+    if n_chunks == 1:
         chunks = [sets]
     else:
-        bounds = filter_sets.select(F.min("set_id"), F.max("set_id")).first()
-        lo, hi = bounds[0], bounds[1]
-        width = max(1, (hi - lo + 1) * MAX_BROADCAST_CRITERIA // n_sets)
-        chunks = [
-            sets.where((F.col("set_id") >= start) & (F.col("set_id") < start + width))
-            for start in range(lo, hi + 1, width)
-        ]
+        checkpoint_root(listings.sparkSession)
+        listings = listings.checkpoint()
+        chunk_of = F.pmod(F.xxhash64("set_id", "_type"), F.lit(n_chunks))
+        chunks = [sets.where(chunk_of == i) for i in range(n_chunks)]
     cond = (
         (F.col("property_type") == F.col("_type"))
         & (F.col("price_per_square_meter") >= F.col("min_price_per_sqm"))

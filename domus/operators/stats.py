@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from domus.functions.dates import leading_day
 from domus.functions.labels import date_range_label
+from domus.functions.names import name_forms
 from domus.functions.rounding import round_half_even
 from domus.schema import TYPE_STATS_COLUMNS
 
@@ -117,6 +119,42 @@ def date_ranges(listings: DataFrame) -> DataFrame:
     return agg.withColumn("date_range", date_range_label(F.col("earliest"), F.col("latest")))
 
 
+def monthly_medians(published: DataFrame) -> DataFrame:
+    """Per property type and scrape month: count, exact median price per m2, and that of the month before.
+
+    Rows without a real calendar date fall under the month ``unknown``. The exact median keeps one counter
+    per distinct value, and published ratios are cents within the criteria's range, so a group's state
+    stays bounded however many rows it has.
+    """
+    date = F.col("scraping_date")
+    month = F.when(leading_day(date).isNotNull(), F.substring(date, 1, 7)).otherwise("unknown")
+    medians = published.groupBy("property_type", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("count"), round_half_even(F.median("price_per_square_meter")).alias("median_price_per_sqm")
+    )
+    by_month = Window.partitionBy("property_type").orderBy("month")
+    month_before = F.date_format(F.add_months(F.try_to_date(F.concat("month", F.lit("-01")), "yyyy-MM-dd"), -1), "yyyy-MM")
+    previous = F.when(F.lag("month").over(by_month) == month_before, F.lag("median_price_per_sqm").over(by_month))
+    return medians.withColumn("previous_median", previous)
+
+
+def municipality_spellings(listings: DataFrame) -> DataFrame:
+    """Each municipality text with the name to report its place under, and the listings of both.
+
+    Spellings that differ only in case, white space or Unicode form are one place. Its name is the tidied
+    spelling with the most listings; among equals, the last by code point.
+    """
+    texts = listings.groupBy("municipality").agg(F.count(F.lit(1)).alias("listings"))
+    forms = texts.withColumn("_forms", name_forms(F.col("municipality"))).select("municipality", "listings", "_forms.*")
+    place = Window.partitionBy("place")
+    per_name = forms.withColumn("_of_name", F.sum("listings").over(Window.partitionBy("place", "tidy")))
+    return per_name.select(
+        "municipality",
+        F.max(F.struct("_of_name", "tidy")).over(place).getField("tidy").alias("name"),
+        "listings",
+        F.sum("listings").over(place).alias("place_listings"),
+    )
+
+
 def statistics_report(published: DataFrame, k: int = 10) -> DataFrame:
     """Total, per-type statistics and top municipalities as one table of sections.
 

@@ -1,24 +1,29 @@
-"""Incremental batch loads against an existing loaded table: by date watermark, and upserts.
+"""Incremental batch loads: by date watermark, day by day, and upserts.
 
-Both write under a folder of their own and never touch the table they read.
+All write under a folder of their own and never touch the table they read.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from domus.operators.dedup import rows_with_new_keys
+from domus.functions.dates import leading_day
+from domus.operators.dedup import first_per_key, rows_with_new_keys
 from domus.plans.feed import LANDING_ORDER, clean_rows, first_in_source_order, tagged_lines
 from domus.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from domus.session import scratch_dir
 from domus.sources.tables import ListingStore, overwrite_table
 
 
+def _newest() -> Column:
+    """The greatest ``scraping_date``, as text, that begins with a real calendar date YYYY-MM-DD."""
+    return F.max(F.when(leading_day(F.col("scraping_date")).isNotNull(), F.col("scraping_date")))
+
+
 def newest_date(rows: DataFrame) -> str | None:
     """The greatest ``scraping_date``, as text, that begins with a real calendar date YYYY-MM-DD."""
-    day = F.substring("scraping_date", 1, 10)
-    real = day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(day, "yyyy-MM-dd").isNotNull()
-    return rows.where(real).agg(F.max("scraping_date")).first()[0]
+    return rows.agg(_newest()).first()[0]
 
 
 def watermark_load(spark: SparkSession, lines: DataFrame, loaded: DataFrame, work_dir: str) -> DataFrame:
@@ -88,3 +93,62 @@ def upsert(spark: SparkSession, lines: DataFrame, loaded: DataFrame, work_dir: s
     overwrite_table(merged, target)
     latest.unpersist()
     return spark.read.parquet(target).select(*CLEAN_COLUMNS, "change")
+
+
+class DailyLoads:
+    """A listing table that grows day by day with the files that land, each day adding newer listings only.
+
+    A day adds the accepted rows scraped after the mark that the days before left, of ids not in the table
+    yet; ``load_date`` names the day. The mark of a day is the newest scraping date, as text, of all
+    accepted rows landed by then, added or not. One run may load several days: the marks don't depend on what was
+    added, so they are known for all its days at once, and an id belongs to the first day that takes it.
+    A run's rows and marks have folders of their own under ``root``, named for its first day, so a run
+    that is repeated, also after a stop half-way, replaces only what it wrote itself.
+    """
+
+    ROWS = T.StructType([CLEAN_SCHEMA["id"], T.StructField("load_date", T.DateType()), *CLEAN_SCHEMA.fields[1:]])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _read(self, part: str, schema: T.StructType) -> DataFrame:
+        """What all runs wrote of ``part``, with ``run``, the first day of the run."""
+        schema = T.StructType([*schema.fields, T.StructField("run", T.DateType())])
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{part}")
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{part}")
+
+    def marks(self) -> DataFrame:
+        """The mark after each loaded day."""
+        return self._read("marks", T.StructType([T.StructField("load_date", T.DateType()), T.StructField("mark", T.StringType())]))
+
+    def table(self) -> DataFrame:
+        """The rows of all finished runs, with ``run``, the first day of the run that added them."""
+        finished = [r.run for r in self.marks().select("run").distinct().collect()]
+        return self._read("rows", self.ROWS).where(F.col("run").isin(finished))
+
+    def load(self, lines: DataFrame) -> None:
+        """Load all days on which ``lines`` landed; days after them must not be loaded yet."""
+        rows = clean_rows(tagged_lines(lines, keep_line=False)).withColumn("load_date", F.to_date("file_modified_at"))
+        staged = scratch_dir(self.spark, "daily-load")
+        rows.write.parquet(staged)
+        rows = self.spark.read.parquet(staged)
+        days = rows.groupBy("load_date").agg(_newest().alias("_newest"))
+        first, last = days.agg(F.min("load_date"), F.max("load_date")).first()
+        if first is None:
+            return
+        others = self.marks().where((F.col("run") != F.lit(first)) | (F.col("load_date") > F.lit(last)))
+        if not others.where(F.col("load_date") >= F.lit(first)).isEmpty():
+            raise ValueError(f"days from {first} on are already loaded by other runs")
+        stored = others.agg(F.max("mark")).first()[0]
+        # One row per calendar day: ordering them in one task is bounded.
+        so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        days = days.withColumn("mark", F.greatest(F.max("_newest").over(so_far), F.lit(stored).cast("string")))
+        days = days.withColumn("_before", F.coalesce(F.lag("mark").over(Window.orderBy("load_date")), F.lit(stored).cast("string")))
+        newer = F.col("_before").isNull() | (F.col("scraping_date") > F.col("_before"))
+        taken = rows.join(F.broadcast(days.select("load_date", "_before")), "load_date").where(newer)
+        firsts = first_per_key(taken, "id", LANDING_ORDER, columns=self.ROWS.fieldNames())
+        earlier = self.table().where(F.col("run") < F.lit(first))
+        rows_with_new_keys(firsts, earlier).write.mode("overwrite").parquet(f"{self.root}/rows/run={first}")
+        days.select("load_date", "mark").write.mode("overwrite").parquet(f"{self.root}/marks/run={first}")

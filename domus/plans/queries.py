@@ -17,11 +17,13 @@ from domus.operators import stats as S
 from domus.operators.approx import approx_distinct, approx_top_counts
 from domus.operators.audit import constraint_audit as audit_table, stale_ratios
 from domus.operators.dedup import first_per_key, rows_with_new_keys
+from domus.operators.diff import table_diff
+from domus.operators.history import price_periods
 from domus.operators.layout import broadcast_if_small, computed_once
 from domus.operators.filters import MAX_BROADCAST_CRITERIA, apply_criteria, criteria_condition, date_after, price_range, select_by_criteria_sets, type_in
 from domus.operators.parse import accepted, first_invalid_field, positive, rejected, scan_records, tag_partner_rows
 from domus.plans import jobs
-from domus.plans.incremental import upsert, watermark_load
+from domus.plans.incremental import DailyLoads, upsert, watermark_load
 from domus.plans.feed import (
     SOURCE_ORDER,
     clean_rows,
@@ -267,6 +269,21 @@ def top_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_municipalities(S.municipality_stats(_published_from_feed(spark, tables_dir)), D.top_k)
 
 
+def monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median price per square metre of the published listings by type and month, beside the month before."""
+    return S.monthly_medians(_published_from_feed(spark, tables_dir))
+
+
+def municipality_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality text of the loaded listings with the one name to report its place under."""
+    return S.municipality_spellings(_loaded_from_feed(spark, tables_dir))
+
+
+def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every asking price of each listing with the period it held, from all accepted scrapes."""
+    return price_periods(_offered(spark, tables_dir), SOURCE_ORDER)
+
+
 def approx_distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct ids among accepted feed rows."""
     return approx_distinct(_offered(spark, tables_dir), "id", "approx_ids")
@@ -398,6 +415,33 @@ def date_watermark_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermark_load(spark, read_feed_lines(spark, tables_dir), read_loaded_listings(spark, tables_dir), scratch_dir(spark, "date-watermark-load"))
 
 
+def daily_date_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after loading the feed day by day, as files landed, each day adding newer listings only.
+
+    One run catches up on all days but the last; the last day continues from the stored mark and is
+    repeated, as after a stop, which adds nothing.
+    """
+    lines, loads = read_feed_lines(spark, tables_dir), DailyLoads(spark, scratch_dir(spark, "daily-date-loads"))
+    day = F.to_date("file_modified_at")
+    last = F.lit(lines.agg(F.max(day)).first()[0])
+    loads.load(lines.where(day < last))
+    loads.load(lines.where(day == last))
+    loads.load(lines.where(day == last))
+    return loads.table().drop("run")
+
+
+def refresh_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a fresh full load would add to the loaded table, remove from it or change, by listing."""
+    return table_diff(read_loaded_listings(spark, tables_dir), _loaded_from_feed(spark, tables_dir), "id", CLEAN_COLUMNS[1:])
+
+
+def repair_loaded_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded table repaired: one complete row per id, with its price per square metre computed anew."""
+    work = scratch_dir(spark, "repair-loaded-table")
+    jobs.repair_table(read_loaded_listings(spark, tables_dir), f"{work}/repaired", f"{work}/unusable")
+    return jobs.read_clean_table(spark, f"{work}/repaired")
+
+
 def upsert_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the loaded table: update existing listings, insert new ones."""
     return upsert(spark, read_feed_lines(spark, tables_dir), read_loaded_listings(spark, tables_dir), scratch_dir(spark, "upsert-listings"))

@@ -35,6 +35,11 @@ CLEAN_SCHEMA = T.StructType(
     ]
 )
 
+# A clean listing with the file and line that it was loaded from.
+POSITIONED_SCHEMA = T.StructType(
+    [CLEAN_SCHEMA["id"], T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), *CLEAN_SCHEMA.fields[1:]]
+)
+
 # One row per line of a crawl file, with its position.
 FEED_LINES_SCHEMA = T.StructType(
     [

@@ -6,7 +6,6 @@ import datetime
 import re
 
 import duckdb
-import pytest
 
 from domus.plans import queries as Q
 from domus.schema import CLEAN_COLUMNS
@@ -14,21 +13,6 @@ from tests import listing_model as M
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture(scope="module", params=["small", "odd"])
-def model(request, small_tables, odd_tables):
-    tables = small_tables if request.param == "small" else odd_tables
-    lines = duckdb.sql(
-        f"SELECT line_id, file_name, line_no, file_modified_at, line FROM '{tables}/feed_lines.parquet'"
-    ).fetchall()
-    tagged = []
-    for line_id, file_name, line_no, landed, line in lines:
-        row, reason = M.tag_line(line)
-        tagged.append((line_id, file_name, line_no, landed, line, row, reason))
-    clean = [dict(r[5], line_id=r[0], file_name=r[1], line_no=r[2], landed=r[3]) for r in tagged if r[5]]
-    loaded = M.first_per_id(clean, lambda r: (r["file_name"], r["line_no"]))
-    return {"tables": tables, "tagged": tagged, "clean": clean, "loaded": loaded}
-
-
 def test_reject_quarantine(spark, model):
     expected = [(t[0], t[1], t[2], t[4], t[6]) for t in model["tagged"] if t[6]]
     assert_same_rows(Q.reject_quarantine(spark, model["tables"]).collect(), expected)
@@ -271,3 +255,11 @@ def test_price_quartiles_by_type(spark, model):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert v in values and lo - 1 <= q * n <= hi + 1, (t, q, v)
+
+
+def test_many_criteria_sets_are_joined_in_chunks(spark, small_tables, monkeypatch):
+    whole = [tuple(r) for r in Q.stats_per_criteria_set(spark, small_tables).collect()]
+    monkeypatch.setattr("domus.operators.filters.MAX_BROADCAST_CRITERIA", 4)
+    chunked = Q.stats_per_criteria_set(spark, small_tables)
+    assert_same_rows(chunked.collect(), whole)
+    assert "from_json" not in chunked._jdf.queryExecution().optimizedPlan().toString()
