@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime
 import re
+from collections import Counter
 
 import duckdb
+import pytest
 
 from domus.plans import queries as Q
-from domus.schema import CLEAN_COLUMNS
+from domus.plans.jobs import write_audited
+from domus.schema import CLEAN_COLUMNS, MissingColumnsError
 from tests import listing_model as M
 from tests.compare import assert_same_rows
 
@@ -155,6 +158,24 @@ def test_reject_counts(spark, model):
     assert_same_rows(Q.reject_counts(spark, model["tables"]).collect(), list(counts.items()))
 
 
+def test_reject_counts_by_file(spark, model):
+    counts = Counter((t[1], t[6]) for t in model["tagged"] if t[6])
+    assert_same_rows(Q.reject_counts_by_file(spark, model["tables"]).collect(), [(*k, n) for k, n in counts.items()])
+
+
+def test_required_columns_are_reported_and_enforced(spark, small_tables, tmp_path):
+    whole = Q.require_columns(spark, small_tables).collect()
+    assert_same_rows(whole, [(c, True, True) for c in CLEAN_COLUMNS])
+    stored = spark.read.parquet(f"{small_tables}/loaded_listings.parquet")
+    lacking = stored.drop("price").withColumn("living_area", stored.living_area.cast("string")).withColumn("extra", stored.id)
+    lacking.write.parquet(f"{tmp_path}/loaded_listings.parquet")
+    wrong = {"price": (False, False), "living_area": (True, False)}
+    assert_same_rows(Q.require_columns(spark, str(tmp_path)).collect(), [(c, *wrong.get(c, (True, True))) for c in CLEAN_COLUMNS])
+    with pytest.raises(MissingColumnsError, match="price"):
+        write_audited(lacking, f"{tmp_path}/target", "loaded table")
+    assert not (tmp_path / "target").exists()
+
+
 def _sets(tables):
     return duckdb.sql(f"SELECT set_id, min_price_per_sqm, max_price_per_sqm, property_types, min_date, top_k FROM '{tables}/filter_sets.parquet'").fetchall()
 

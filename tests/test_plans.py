@@ -38,7 +38,7 @@ LAZY_FEED_QUERIES = [
     "hidden_by_first_row", "line_accounting", "total_records", "type_stats", "types_by_count",
     "price_quartiles_by_type", "municipality_stats", "top_municipalities", "approx_distinct_listings",
     "approx_top_municipalities", "stats_per_criteria_set", "top_municipalities_per_criteria_set",
-    "insert_new_ids", "merge_sources_by_arrival",
+    "insert_new_ids", "merge_sources_by_arrival", "listing_price_history", "monthly_price_trend", "refresh_diff",
 ]
 
 

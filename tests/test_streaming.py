@@ -34,6 +34,8 @@ def test_load_counters_sum_to_inserted(spark, small_tables):
     new = SQ.incremental_file_load(spark, small_tables).count() - duckdb.sql(
         f"SELECT count(*) FROM '{small_tables}/loaded_listings.parquet'").fetchall()[0][0]
     assert sum(c.inserted for c in counters) == new
+    landed = duckdb.sql(f"SELECT DISTINCT file_modified_at, file_name FROM '{small_tables}/feed_lines.parquet'").fetchall()
+    assert [c.file_name for c in sorted(counters, key=lambda c: c.landing_rank)] == [name for _, name in sorted(landed)]
     assert sorted(c.landing_rank for c in counters) == list(range(1, len(counters) + 1))
 
 
