@@ -1,22 +1,24 @@
 """URL verdicts from host and path rules, and from a tree of path templates where no rule fits.
 
-Under each host, paths are reduced to templates: a segment with a digit, or one of very many beside
-each other, becomes a wildcard. Every node of the tree counts the labelled pages below it and how many
-of them are bad. A branch whose share of bad pages doesn't differ from its parent's beyond chance is
-merged into the parent. A template is rejected by the share of its node, smoothed towards the share
-of all labelled pages.
+Under each host, paths are reduced to templates: a segment with a digit becomes a wildcard. The tree
+grows from the host down. Every node counts the labelled pages below it
+and how many of them are bad. A segment whose share of bad pages differs from that above it beyond
+chance is a branch of its own, however many others there are; the rest, also those with too few labelled
+pages for a test, are merged into one branch. A template is rejected by the share of the deepest node on
+its way that differs, smoothed towards the share of all labelled pages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 WILDCARD = "*"
 LEVELS = 3
-MANY_SEGMENTS = 50
+FEWEST_PAGES = 5
 SMOOTHING = 8
 REJECTED_SHARE = 0.5
 DEVIATIONS = 3
@@ -40,38 +42,47 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The first segments of a path, null where there is none; those with a digit are wildcards."""
-    parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    return F.struct(*(F.when(F.get(parts, F.lit(i)).rlike("[0-9]"), WILDCARD).otherwise(F.get(parts, F.lit(i))).alias(f"s{i}") for i in range(LEVELS)))
+    """The first segments of a path; those with a digit are wildcards."""
+    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
+    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
+
+
+def _differs(n: Column, bad: Column, usual: Column) -> Column:
+    """Whether the bad share of n pages is further from the usual one than chance would have it."""
+    spread = F.sqrt(F.greatest(usual * (1 - usual), F.lit(0.01)) / n)
+    return (n >= FEWEST_PAGES) & (F.abs(F.try_divide(bad, n) - usual) > DEVIATIONS * spread)
 
 
 def rejected_templates(paths: DataFrame) -> DataFrame:
     """Those of the paths to reject, from their host, segments and bad (0, 1, or null if not labelled)."""
-    levels = [f"s{i}" for i in range(LEVELS)]
-    counts = paths.groupBy("host", "segments").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-    counts = counts.select("host", "segments", "n", "bad", *(F.col(f"segments.{s}").alias(s) for s in levels))
-    for i, level in enumerate(levels):
-        above = ["host", *levels[:i]]
-        many = counts.groupBy(*above).agg(F.count_distinct(level).alias("width")).where(F.col("width") > MANY_SEGMENTS)
-        many = many.select(*(F.col(c).alias(f"many_{c}") for c in above))
-        same = [F.col(c).eqNullSafe(F.col(f"many_{c}")) for c in above]
-        wide = F.col("many_host").isNotNull() & F.col(level).isNotNull()
-        counts = counts.join(many, same, "left").withColumn(level, F.when(wide, WILDCARD).otherwise(F.col(level))).drop(*many.columns)
-
-    prefixes = F.array(*(F.struct(F.lit(i).alias("level"), F.array(*levels[:i]).cast("array<string>").alias("prefix")) for i in range(LEVELS + 1)))
-    below = counts.select("host", "segments", "n", "bad", F.explode(prefixes).alias("node")).select("host", "segments", "n", "bad", "node.*")
-    nodes = below.groupBy("host", "level", "prefix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    parents = nodes.select("host", (F.col("level") + 1).alias("level"), F.col("prefix").alias("parent"), F.try_divide("bad", "n").alias("usual"))
-    nodes = nodes.withColumn("parent", F.slice("prefix", 1, F.greatest(F.col("level") - 1, F.lit(0))))
-    nodes = nodes.join(parents, ["host", "level", "parent"], "left")
-    spread = F.sqrt(F.try_divide(F.greatest(F.col("usual") * (1 - F.col("usual")), F.lit(0.01)), "n"))
-    own = nodes.where((F.col("level") == 0) | (F.abs(F.try_divide("bad", "n") - F.col("usual")) > DEVIATIONS * spread))
-
-    judged = below.select("host", "segments", "level", "prefix").join(own, ["host", "level", "prefix"])
-    judged = judged.groupBy("host", "segments").agg(F.max_by(F.struct("n", "bad"), "level").alias("node"))
-    overall = counts.agg(F.try_divide(F.sum("bad"), F.sum("n")).alias("share"))
-    share = (F.col("node.bad") + SMOOTHING * F.col("share")) / (F.col("node.n") + SMOOTHING)
-    return judged.join(F.broadcast(overall)).where(share > REJECTED_SHARE).select("host", "segments")
+
+    def with_totals(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy("node").agg(F.sum("n").alias("node_n"), F.sum("bad").alias("node_bad"))
+        return rows.join(totals, "node")
+
+    rows = paths.groupBy("host", "segments").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    rows = with_totals(rows.withColumn("node", F.array("host"))).where("node_n > 0")
+    rows = rows.withColumn("judged", F.struct(F.col("node_n").alias("n"), F.col("node_bad").alias("bad"))).checkpoint()
+    overall = rows.agg(F.try_divide(F.sum("bad"), F.sum("n")).alias("share"))
+    ended, level = [], 0
+    usual = F.col("judged.bad") / F.col("judged.n")
+    while True:
+        # A node with too few labelled pages can have no branch that is tested.
+        deeper = (F.size("segments") > level) & (F.col("node_n") >= FEWEST_PAGES)
+        ended.append(rows.where(~deeper).select("host", "segments", "judged"))
+        rows = rows.where(deeper).select("host", "segments", "n", "bad", "node", "judged", F.get("segments", F.lit(level)).alias("segment"))
+        if rows.isEmpty():
+            break
+        branches = rows.groupBy("node", "segment", "judged").agg(F.sum("n").alias("own_n"), F.sum("bad").alias("own_bad"))
+        branches = branches.where(_differs(F.col("own_n"), F.col("own_bad"), usual)).select("node", "segment", F.col("segment").alias("own"))
+        rows = rows.join(branches, ["node", "segment"], "left")
+        # No segment is empty, so the merged ones can't be taken for one of the others.
+        rows = with_totals(rows.withColumn("node", F.concat("node", F.array(F.coalesce("own", F.lit(""))))).drop("segment", "own"))
+        found = F.struct(F.col("node_n").alias("n"), F.col("node_bad").alias("bad"))
+        rows = rows.withColumn("judged", F.when(_differs(F.col("node_n"), F.col("node_bad"), usual), found).otherwise(F.col("judged"))).checkpoint()
+        level += 1
+    share = (F.col("judged.bad") + SMOOTHING * F.col("share")) / (F.col("judged.n") + SMOOTHING)
+    return reduce(DataFrame.union, ended).join(F.broadcast(overall)).where(share > REJECTED_SHARE).select("host", "segments")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, *, id_column: str = "page_id", url_column: str = "url") -> DataFrame:
@@ -87,8 +98,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], labelled: DataFrame, *,
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
     known = labelled.where("bad in (0, 1)").select(host.alias("host"), _segments(path).alias("segments"), F.col("bad").cast("long").alias("bad"))
     unknown = rows.select("host", _segments(F.col("path")).alias("segments"), F.lit(None).cast("long").alias("bad"))
-    rejected = rejected_templates(known.union(unknown)).select(F.col("host").alias("bad_host"), F.to_json("segments").alias("bad_segments"))
-    rows = rows.withColumn("segments", F.to_json(_segments(F.col("path"))))
+    rejected = rejected_templates(known.union(unknown)).select(F.col("host").alias("bad_host"), F.col("segments").alias("bad_segments"))
+    rows = rows.withColumn("segments", _segments(F.col("path")))
     rows = rows.join(rejected, (F.col("host") == F.col("bad_host")) & (F.col("segments") == F.col("bad_segments")), "left")
     own = F.coalesce(*(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()), F.lit(None).cast("string"))
     verdict = F.coalesce(own, F.when(F.col("bad_host").isNotNull(), "block"), F.lit("allow"))

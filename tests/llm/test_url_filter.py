@@ -38,3 +38,11 @@ def test_bad_templates_are_rejected_and_others_stay(spark):
     labelled += [(f"http://large.com/{i}", 0) for i in range(400)]
     urls = ["http://shop.com/offers/999?x", "http://shop.com/news/999", "http://good.com/a/0", "http://rare.com/a", "http://farm.com/never-seen/x", "http://new.com/a"]
     assert [r[3] for r in _judge(spark, urls, labelled)] == ["block", "allow", "allow", "allow", "block", "allow"]
+
+
+def test_branches_stay_beside_many_others(spark):
+    names = [chr(97 + i // 26) + chr(97 + i % 26) for i in range(80)]
+    labelled = [(f"http://shop.com/offers/{i}", 1) for i in range(200)] + [(f"http://shop.com/{names[i % 80]}/{i}", 0) for i in range(800)]
+    labelled += [(f"http://blogs.com/news/{i}", 0) for i in range(600)] + [(f"http://blogs.com/{names[i % 80]}/{('spam', 'home')[i % 2]}/x", i % 2 ^ 1) for i in range(80)]
+    urls = ["http://shop.com/offers/x", "http://shop.com/aa/1", "http://shop.com/new/1", "http://blogs.com/news/1", "http://blogs.com/aa/spam/x", "http://blogs.com/aa/home/x", "http://blogs.com/new/spam/x"]
+    assert [r[3] for r in _judge(spark, urls, labelled)] == ["block", "allow", "allow", "allow", "block", "allow", "block"]
