@@ -1,7 +1,7 @@
 """URL verdicts from host and path rules, and from a tree of path templates where no rule fits.
 
 Under each host, paths are reduced to templates: a segment with a digit becomes a wildcard. The tree
-grows from the host down. Every node counts the labelled pages below it
+grows from the host down, as deep as labelled pages reach. Every node counts the labelled pages below it
 and how many of them are bad. A segment whose share of bad pages differs from that above it beyond
 chance is a branch of its own, however many others there are; the rest, also those with too few labelled
 pages for a test, are merged into one branch. A template is rejected by the share of the deepest node on
@@ -17,7 +17,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, functions as F
 
 WILDCARD = "*"
-LEVELS = 3
 FEWEST_PAGES = 5
 SMOOTHING = 8
 REJECTED_SHARE = 0.5
@@ -42,9 +41,8 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The first segments of a path; those with a digit are wildcards."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, LEVELS)
-    return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
+    """The segments of a path; those with a digit are wildcards."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), WILDCARD).otherwise(s))
 
 
 def _differs(n: Column, bad: Column, usual: Column) -> Column:

@@ -46,3 +46,9 @@ def test_branches_stay_beside_many_others(spark):
     labelled += [(f"http://blogs.com/news/{i}", 0) for i in range(600)] + [(f"http://blogs.com/{names[i % 80]}/{('spam', 'home')[i % 2]}/x", i % 2 ^ 1) for i in range(80)]
     urls = ["http://shop.com/offers/x", "http://shop.com/aa/1", "http://shop.com/new/1", "http://blogs.com/news/1", "http://blogs.com/aa/spam/x", "http://blogs.com/aa/home/x", "http://blogs.com/new/spam/x"]
     assert [r[3] for r in _judge(spark, urls, labelled)] == ["block", "allow", "allow", "allow", "block", "allow", "block"]
+
+
+def test_branches_at_any_depth(spark):
+    labelled = [(f"http://deep.com/en/blog/posts/old/{('spam', 'news')[i % 4 > 0]}/{i}", int(i % 4 == 0)) for i in range(400)]
+    urls = ["http://deep.com/en/blog/posts/old/spam/x", "http://deep.com/en/blog/posts/old/news/x", "http://deep.com/" + "a/" * 500]
+    assert [r[3] for r in _judge(spark, urls, labelled)] == ["block", "allow", "allow"]
