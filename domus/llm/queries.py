@@ -93,11 +93,11 @@ def word_piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, rule and verdict of each page.
 
-    Pages have no labels of their own. A page whose title is the start of labelled documents takes
-    what most of their labels say of their quality.
+    Pages have no labels of their own. A page whose title is the start of the first line of labelled
+    documents takes what most of their labels say of their quality.
     """
     pages = read(spark, tables_dir, "pages")
-    text = F.col("text")
+    text = F.substring_index("text", "\n", 1)
     for character, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
         text = F.replace(text, F.lit(character), F.lit(name))
     starts = read(spark, tables_dir, "documents").select("doc_id", F.xxhash64(F.left(text, F.lit(60))).alias("start"))

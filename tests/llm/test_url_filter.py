@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from domus.llm.queries import url_verdicts
 from domus.llm.url_filter import judge_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -52,3 +53,11 @@ def test_branches_at_any_depth(spark):
     labelled = [(f"http://deep.com/en/blog/posts/old/{('spam', 'news')[i % 4 > 0]}/{i}", int(i % 4 == 0)) for i in range(400)]
     urls = ["http://deep.com/en/blog/posts/old/spam/x", "http://deep.com/en/blog/posts/old/news/x", "http://deep.com/" + "a/" * 500]
     assert [r[3] for r in _judge(spark, urls, labelled)] == ["block", "allow", "allow"]
+
+
+def test_titles_that_end_with_a_short_first_line_are_labelled(spark, tmp_path):
+    spark.createDataFrame([(i, f"Buy <now>\nmade-up text {i}") for i in range(20)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 0) for i in range(20)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    pages = [(i, f"http://shop.com/{i}", "<title>Buy &lt;now&gt;</title>") for i in range(20)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert {r.verdict for r in url_verdicts(spark, str(tmp_path)).collect()} == {"block"}
