@@ -10,20 +10,31 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 WINDOW_LINES = 3
+LONG_WORDS = 50
+
+
+def _spans(lines: list[str]) -> Iterator[tuple[int, int]]:
+    """First line and end of each window; those that shorter windows cover whole are left out."""
+    words = [len(line.split()) for line in lines]
+    long = [n > LONG_WORDS for n in words]
+    pairs = [a + b > LONG_WORDS for a, b in zip(words, words[1:])]
+    yield from ((i, i + 1) for i, n in enumerate(long) if n or len(lines) == 1)
+    yield from ((i, i + 2) for i, n in enumerate(pairs) if (n or len(lines) == 2) and not (long[i] and long[i + 1]))
+    yield from ((i, i + WINDOW_LINES) for i in range(len(lines) - WINDOW_LINES + 1) if not (pairs[i] and pairs[i + 1]))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of three lines of each text: a 128-bit hash of the lines, and where the lines are.
+    """The windows of each text: a 128-bit hash of the lines, and where the lines are.
 
-    Lines without a word don't count and are stepped over. A text with one or two lines has them as
-    its only window.
+    Every run of three lines is a window, and every one or two lines with over fifty words. Lines without
+    a word don't count and are stepped over. A text with one or two lines has them as a window.
     """
     for batch in batches:
         owners, hashes, places = [], [], []
         for row, text in enumerate(batch.column("text").to_pylist()):
             lines = [(i, line) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\v\f")]
-            for first in range(max(1, len(lines) - WINDOW_LINES + 1) if lines else 0):
-                own = lines[first : first + WINDOW_LINES]
+            for first, end in _spans([line for _, line in lines]):
+                own = lines[first:end]
                 owners.append(row)
                 hashes.append(xxhash.xxh3_128_digest("\n".join(line for _, line in own)))
                 places.append([i for i, _ in own])
@@ -47,7 +58,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def deduplicate_lines(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None) -> DataFrame:
-    """``docs`` without the lines that lie in a repeated window of three lines.
+    """``docs`` without the lines that lie in a repeated window: three lines, or fewer with over fifty words.
 
     Overlapping windows are merged, so a repeated passage goes as a whole, and its first occurrence
     stays. Documents are ordered by id, null ids first. Rows with the same id and text are one

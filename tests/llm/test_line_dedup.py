@@ -38,3 +38,22 @@ def test_odd_rows(spark):
     assert got == sorted(want, key=str)
     assert deduplicate_lines(docs).columns == docs.columns
     assert deduplicate_lines(docs.limit(0)).count() == 0
+
+
+def test_long_passages_of_one_or_two_lines(spark):
+    """Made-up lines; ``long`` and the two halves together have over fifty words, ``short`` has fifty."""
+    long, short, half = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("l", 51), ("s", 50), ("h", 26)))
+    texts = [f"a\n{long}\nb\n{short}\nc\n{half} 1\n\n{half} 2\nd", f"e\n{long}\nf\n{short}\ng", f"h\n{half} 1\n{half} 2\ni\n{half} 1\nj", f"k\n{long}\n{long}\nl"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = [texts[0], f"e\nf\n{short}\ng", f"h\ni\n{half} 1\nj", "k\nl"]
+    assert [r.text for r in sorted(deduplicate_lines(docs).collect())] == want
+
+
+def test_windows_cover_all_that_three_lines_do(spark):
+    rnd = random.Random(5)
+    lines = [" ".join(f"{i}" for _ in range(rnd.choice((1, 20, 30, 60)))) for i in range(25)]
+    rows = [(i, "\n".join(rnd.choices(lines, k=rnd.randrange(1, 3))) + "\n" + "\n".join(lines[(k := rnd.randrange(20)) : k + 5])) for i in range(60)]
+    got = {r.doc_id: r.text.split("\n") for r in deduplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc, text in _expected(rows).items():
+        left = iter(text.split("\n"))
+        assert all(line in left for line in got[doc] if line)
