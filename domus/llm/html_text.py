@@ -28,6 +28,10 @@ ASIDE_NAMES = re.compile(
     r"(^|[\s_-])(ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|"
     r"notice|popup|promo|related|replies|reply|search|share|sharing|sidebar|social|sponsored|subscribe|widget)($|[\s_-])"
 )
+# Names that say which parts a page has, not what the element is.
+LAYOUT_NAMES = re.compile(r"(^|\s)(has|with|without|no|hide|show)[_-]\S*")
+# Elements around all or the main part of a page: names of furniture there are about its layout.
+WHOLE_TAGS = {"html", "body", "main", "article"}
 MAIN_NAMES = re.compile(r"(^|[\s_-])(article|body|content|entry|main|post|story|text)($|[\s_-])")
 
 # Labelled examples: the element around a block, numbers of words, whether it is a link, and whether it is main text.
@@ -87,9 +91,10 @@ class _Blocks(HTMLParser):
             self.open.pop()
         _, mark, hidden = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        if tag in ASIDE_TAGS or ASIDE_NAMES.search(names) or (tag == "header" and mark == 0):
+        names = LAYOUT_NAMES.sub(" ", names)
+        if tag in ASIDE_TAGS or (tag not in WHOLE_TAGS and ASIDE_NAMES.search(names)) or (tag == "header" and mark == 0):
             mark = -1
-        elif mark == 0 and (tag in MAIN_TAGS or (tag != "body" and MAIN_NAMES.search(names))):
+        elif tag == "main" or (mark == 0 and (tag in MAIN_TAGS or (tag not in WHOLE_TAGS and MAIN_NAMES.search(names)))):
             mark = 1
         self.open.append((tag, mark, hidden or tag in HIDDEN))
 

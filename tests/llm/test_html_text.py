@@ -26,6 +26,13 @@ def test_other_layouts():
     assert _text(plain) == f"{LONG} 1\n{LONG} 2\n{LONG} 3"
 
 
+def test_layout_names_around_the_main_text():
+    side = f"<div class='right-sidebar'>{LONG}</div><div id='comments'><article class='post'>{LONG}</article></div>"
+    for start in ("<body class='right-sidebar'><article>", "<html class='no-js nav'><body class='page'><article class='post has-comments'>", "<body><article class='post comments'>", "<body><div class='has-sidebar'><article>"):
+        assert _text(f"{start}<h1>Head</h1><p>Text.</p></article>{side}</body>") == "Head\nText."
+    assert _text(f"<div class='sidebar layout'><p>{LONG}</p><main class='search'><p>Text.</p></main></div>") == "Text."
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "x"), (2, "u", "", "x"), (None, "u", "<article>a<p>b", None), (3, "u", "<article>" + "w <i>v</i> " * 100_000, "x"), (4, "u", "<article><p>x</article></p></div>", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
