@@ -23,7 +23,7 @@ WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-EXTRA = ["n_doubled", "n_upper", "n_marks"]
+EXTRA = ["n_doubled", "n_upper", "n_marks", "n_lines"]
 _SCHEMA = ", ".join(f"{c} long" for c in STATISTICS + EXTRA)
 
 
@@ -78,6 +78,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             _sums(doubled, words.starts),
             of_words(pc.count_substring_regex(words.distinct, r"\p{Lu}")),
             of_words(pc.count_substring_regex(words.distinct, r"[!?]")),
+            n_lines,
         ]
     ).astype(np.int64)
 
@@ -89,14 +90,14 @@ def base_failures(statistics: np.ndarray) -> np.ndarray:
 
 
 def _features(statistics: np.ndarray) -> np.ndarray:
-    """Shares of symbols, doubled words, capitals and exclamation or question marks, in whole tenths.
+    """Shares of symbols, doubled words, capitals, exclamation or question marks, repeated lines and repeated words, in whole tenths.
 
     The tenths keep the small differences among ordinary documents from being split upon, and the
     added constants keep single marks in a short text from counting as a large share.
     """
-    words, chars, symbols, _, _, doubled, upper, marks = statistics.T.astype(float)
-    shares = np.column_stack([symbols / (words + 20), doubled / (words + 20), upper / (chars + 100), marks / (words + 20)])
-    return np.floor(shares * 10) / 10
+    words, chars, symbols, dup_lines, repeated, doubled, upper, marks, lines = statistics.T.astype(float)
+    shares = [symbols / (words + 20), doubled / (words + 20), upper / (chars + 100), marks / (words + 20), dup_lines / (lines + 5), repeated / (words + 20)]
+    return np.floor(np.column_stack(shares) * 10) / 10
 
 
 @dataclass(frozen=True)

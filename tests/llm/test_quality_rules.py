@@ -70,3 +70,15 @@ def test_odd_rows(spark):
         assert got == sorted([(1, True, False), (2, True, False), (None, False, True), (4, False, True), (4, False, True), (5, True, False)], key=str)
     assert judge_quality(docs.limit(0), odd).count() == 0
     assert keep_good(docs, none).columns == docs.columns
+
+
+def test_a_phrase_between_new_lines_goes(spark):
+    """Made-up texts; in every tenth, each second line is the same short phrase."""
+    rnd = random.Random(8)
+    docs = []
+    for i in range(400):
+        lines = [" ".join("".join(rnd.choices("abcdefgh", k=5)) for _ in range(6)) for _ in range(20)]
+        docs.append((i, "\n".join(f"{line}\nread more" if i % 10 == 0 else line for line in lines)))
+    labels = [(i, int(i % 10 > 0)) for i in range(200)]
+    got = judge_quality(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert not any(r.base_failed for r in got) and {r.doc_id for r in got if not r.kept} == set(range(0, 400, 10))
