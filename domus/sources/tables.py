@@ -6,6 +6,7 @@ old files before the new ones exist, so a self-overwrite loses the data.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable
 
@@ -46,24 +47,46 @@ def read_filter_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(FILTER_SETS_SCHEMA).parquet(table_path(tables_dir, "filter_sets"))
 
 
-def _input_locations(df: DataFrame) -> set[str]:
-    return {p.rstrip("/") for p in df.inputFiles()}
+def _place(spark: SparkSession, path) -> tuple[str, str, str] | None:
+    """Scheme, host and full path of an existing file or folder, however ``path`` is written; else None.
 
-
-def _bare(location: str) -> str:
-    """A location without its scheme, whether written with one slash or three."""
-    return "/" + re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", location).strip("/") + "/"
+    The file system itself resolves relative paths, ``..``, mounts and its own address, so that all
+    spellings of one location are equal. Links of a local disk are followed.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(path) if isinstance(path, str) else path
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    uri = fs.resolvePath(fs.makeQualified(path)).toUri()
+    scheme, host = (uri.getScheme() or "").lower(), (uri.getAuthority() or "").lower().rpartition("@")[2]
+    full = os.path.realpath(uri.getPath()) if scheme == "file" else uri.getPath()
+    return scheme, re.sub(r":[0-9]+$", "", host), full.rstrip("/") + "/"
+
+
+def _source_paths(df: DataFrame) -> list:
+    """The folders and files that ``df``'s readers were given, also if it is persisted."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaves.apply(i) for i in range(leaves.size())]
+    paths = []
+    for relation in relations:
+        if relation.getClass().getSimpleName() == "LogicalRelation" and "HadoopFsRelation" in relation.relation().getClass().getName():
+            roots = relation.relation().location().rootPaths()
+            paths += [roots.apply(i) for i in range(roots.size())]
+    return paths
 
 
 def refuse_own_source(df: DataFrame, *paths: str) -> None:
-    """Raise if ``df`` reads from one of ``paths``.
+    """Raise if ``df`` reads from one of ``paths``, or from a folder that holds one of them.
 
-    A persisted frame no longer shows its files, so jobs check before they persist.
+    A path that doesn't exist yet holds nothing that a write could destroy.
     """
-    sources = [_bare(location) for location in _input_locations(df)]
-    for path in paths:
-        if any(source.startswith(_bare(path)) for source in sources):
-            raise ValueError(f"refusing to overwrite {path}: the written frame reads from it")
+    spark = df.sparkSession
+    targets = [(path, place) for path in paths if (place := _place(spark, path))]
+    sources = [place for path in _source_paths(df) if (place := _place(spark, path))] if targets else []
+    for path, target in targets:
+        for source in sources:
+            if source[:2] == target[:2] and (source[2].startswith(target[2]) or target[2].startswith(source[2])):
+                raise ValueError(f"refusing to overwrite {path}: the written frame reads from it")
 
 
 def overwrite_table(df: DataFrame, path: str, *, partition_by: Iterable[str] = ()) -> None:
