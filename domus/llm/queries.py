@@ -16,9 +16,11 @@ from domus.llm.language_model import judge_language
 from domus.llm.line_dedup import deduplicate_lines
 from domus.llm.near_duplicates import near_duplicates
 from domus.llm.personal_data import KINDS, find_personal_data
+from domus.llm.phrases import find_collocations
 from domus.llm.pieces import PieceCodec, encode_documents
 from domus.llm.quality_rules import judge_quality
 from domus.llm.token_counts import PieceCounter, count_tokens
+from domus.llm.toxicity import score_toxicity
 from domus.llm.url_filter import judge_urls
 from domus.sources.tables import table_path
 
@@ -115,3 +117,15 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perplexity of each document under a model of the documents labelled good, and the verdict."""
     return judge_language(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of each language whose words occur together more often than by chance."""
+    return find_collocations(read(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of the documents is held out from learning, to test on."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
