@@ -1,9 +1,10 @@
-"""Quality rules on whole documents, and an isolation forest over their statistics.
+"""Quality rules on whole documents, and isolation forests over their statistics.
 
 The rules count what marks machine-made or broken text: few words, symbols, repeated lines and
-repeated passages. Two of them reject a document outright. For the rest, an isolation forest grown on
-labelled documents measures how few random splits set a document's statistics apart from the others',
-and all labelled documents together decide from which score on a document is rejected.
+repeated passages. Two of them reject a document outright. For the rest, isolation forests grown on
+labelled documents measure how few random splits set a document's statistics apart from the others',
+and all labelled documents together decide from which score on a document is rejected. One forest looks
+at marks and capitals, the other at repetition: in a single one, splits on the one hide the other.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
 
+# Scores of the forests, with the columns of ``_features`` that each looks at.
+FORESTS = {"anomaly": slice(0, 4), "repetition": slice(4, 6)}
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 EXTRA = ["n_doubled", "n_upper", "n_marks", "n_lines"]
 _SCHEMA = ", ".join(f"{c} long" for c in STATISTICS + EXTRA)
@@ -154,13 +157,26 @@ class IsolationForest:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A forest with the score from which on documents are rejected; without a forest, none are."""
+    """Forests by the name of their score, with the scores from which on documents are rejected; without forests, none are."""
 
-    forest: IsolationForest | None
-    cut: float
+    forests: dict[str, IsolationForest]
+    cuts: dict[str, float]
 
-    def scores(self, statistics: np.ndarray) -> np.ndarray:
-        return self.forest.score(_features(statistics)) if self.forest else np.zeros(len(statistics))
+    @classmethod
+    def grow(cls, statistics: np.ndarray) -> QualityModel:
+        rows = _features(statistics)
+        return cls({name: IsolationForest.grow(rows[:, columns]) for name, columns in FORESTS.items()}, {})
+
+    def scores(self, statistics: np.ndarray) -> dict[str, np.ndarray]:
+        rows = _features(statistics)
+        return {name: self.forests[name].score(rows[:, columns]) if self.forests else np.zeros(len(rows)) for name, columns in FORESTS.items()}
+
+    def accepts(self, statistics: np.ndarray) -> np.ndarray:
+        """Which documents neither the fixed rules nor a forest reject."""
+        kept = ~base_failures(statistics)
+        for name, score in self.scores(statistics).items():
+            kept &= score < self.cuts.get(name, np.inf)
+        return kept
 
 
 def rule_statistics(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -177,27 +193,26 @@ def rule_statistics(docs: DataFrame, *, id_column: str = "doc_id", text_column:
 
 
 def _scored(statistics: DataFrame, model: QualityModel, id_column: str) -> DataFrame:
-    """Statistics with base_failed and the forest's score."""
+    """Statistics with base_failed, kept and the forests' scores."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.column_stack([batch.column(c).to_numpy() for c in STATISTICS + EXTRA])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(base_failures(found)), pa.array(model.scores(found))], names=[*batch.schema.names, "base_failed", "anomaly"]
-            )
+            added = {"base_failed": base_failures(found), "kept": model.accepts(found), **model.scores(found)}
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, added.values())], names=[*batch.schema.names, *added])
 
     columns = statistics.select(id_column, *STATISTICS, *EXTRA)
-    return columns.mapInArrow(judge, f"`{id_column}` long, {_SCHEMA}, base_failed boolean, anomaly double")
+    return columns.mapInArrow(judge, f"`{id_column}` long, {_SCHEMA}, base_failed boolean, kept boolean, " + ", ".join(f"{name} double" for name in FORESTS))
 
 
 def fit_quality_model(statistics: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", fit_rows: int = 20_000, good_rejected: float = 0.001) -> QualityModel:
-    """Grow a forest on documents labelled good, and set its cut from all labelled documents.
+    """Grow the forests on labelled documents, and set their cuts from all documents labelled good.
 
     ``labels`` has the id column and quality (1 good, 0 bad); other values, null ids and labels
-    without a document are ignored. The forest grows on at most ``fit_rows`` labelled documents that
-    the fixed rules accept, taken by a hash of their id. The cut is the lowest score, to a thousandth,
-    at which no more than the share ``good_rejected`` of all such documents labelled good is rejected.
-    Without labelled documents there is no forest and no cut.
+    without a document are ignored. The forests grow on at most ``fit_rows`` labelled documents that
+    the fixed rules accept, taken by a hash of their id. Each cut is the lowest score, to a thousandth,
+    at which the forest rejects no more than its part of ``good_rejected``, a share of all such documents
+    labelled good. Without labelled documents there are no forests and no cuts.
     """
     labelled = statistics.join(labels.where("quality in (0, 1)").select(id_column, F.col("quality").cast("int").alias("good")), id_column)
     labelled = labelled.where((F.col("n_words") >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= MAX_REPEATED_PERCENT * F.col("n_words")))
@@ -206,21 +221,24 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, *, id_column: st
     drawn = labelled.where(F.xxhash64(id_column) / 2.0**64 + 0.5 <= share)
     sample = drawn.orderBy(F.xxhash64(id_column), *STATISTICS).limit(fit_rows).select(*STATISTICS, *EXTRA).toPandas()
     if sample.empty:
-        return QualityModel(None, np.inf)
-    model = QualityModel(IsolationForest.grow(_features(sample.to_numpy())), np.inf)
-    good = _scored(labelled.where("good = 1"), model, id_column)
-    bins = good.groupBy(F.floor(F.col("anomaly") * 1000).alias("bin")).count().orderBy(F.desc("bin")).collect()
-    allowed, cut = good_rejected * sum(r["count"] for r in bins), 1001
-    for r in bins:
-        allowed -= r["count"]
-        if allowed < 0:
-            cut = r.bin + 1
-            break
-    return QualityModel(model.forest, cut / 1000)
+        return QualityModel({}, {})
+    model = QualityModel.grow(sample.to_numpy())
+    scores = F.explode(F.array(*[F.struct(F.lit(name).alias("forest"), F.floor(F.col(name) * 1000).alias("bin")) for name in FORESTS]))
+    counts = _scored(labelled.where("good = 1"), model, id_column).select(scores.alias("s")).groupBy("s.forest", "s.bin").count().orderBy(F.desc("bin")).collect()
+    for name in FORESTS:
+        bins = [r for r in counts if r.forest == name]
+        allowed, cut = good_rejected / len(FORESTS) * sum(r["count"] for r in bins), 1001
+        for r in bins:
+            allowed -= r["count"]
+            if allowed < 0:
+                cut = r.bin + 1
+                break
+        model.cuts[name] = cut / 1000
+    return model
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The statistics, base_failed, anomaly and verdict (kept) of each document.
+    """The statistics, base_failed, verdict (kept) and forest scores of each document.
 
     A null or blank text has no words and fails. Repeated rows are judged alike, each on its own
     text, whatever their ids; other columns are ignored. An empty table gives an empty result.
@@ -228,11 +246,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_i
     statistics = rule_statistics(docs, id_column=id_column, text_column=text_column).checkpoint()
     model = fit_quality_model(statistics, labels, id_column=id_column)
     judged = _scored(statistics, model, id_column)
-    return judged.select(id_column, *STATISTICS, "base_failed", (~F.col("base_failed") & (F.col("anomaly") < model.cut)).alias("kept"), "anomaly", *EXTRA)
+    return judged.select(id_column, *STATISTICS, "base_failed", "kept", *FORESTS, *EXTRA)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that the rules and the forest keep, with all their columns.
+    """The rows of ``docs`` that the rules and the forests keep, with all their columns.
 
     The verdict is a function of a row's text, so it is taken in the pass that reads the rows, without
     a shuffle of the texts.
@@ -244,6 +262,6 @@ def keep_good(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id",
         for batch in batches:
             for part in slices(batch, text_column):
                 found = text_statistics(part.column(text_column))
-                yield part.filter(pa.array(~base_failures(found) & (model.scores(found) < model.cut)))
+                yield part.filter(pa.array(model.accepts(found)))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -54,7 +54,7 @@ def test_a_sample_of_the_labelled_documents_is_enough_to_fit(spark):
     statistics = rule_statistics(spark.createDataFrame(docs, "doc_id long, text string, kind string"))
     model = fit_quality_model(statistics, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"), fit_rows=100)
     rows = statistics.toPandas()
-    rejected = {i for i, score in zip(rows.doc_id, model.scores(rows.drop(columns="doc_id").to_numpy())) if score >= model.cut}
+    rejected = {i for i, kept in zip(rows.doc_id, model.accepts(rows.drop(columns="doc_id").to_numpy())) if not kept}
     assert not any(kinds[i] == "good" for i, _, _ in labels if i in rejected)
     assert len(rejected) >= 0.8 * sum(kind != "good" for kind in kinds.values())
 
@@ -82,3 +82,16 @@ def test_a_phrase_between_new_lines_goes(spark):
     labels = [(i, int(i % 10 > 0)) for i in range(200)]
     got = judge_quality(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")).collect()
     assert not any(r.base_failed for r in got) and {r.doc_id for r in got if not r.kept} == set(range(0, 400, 10))
+
+
+def test_milder_junk_goes(spark):
+    """Made-up texts: in some a third of the words ends in signs, in others bars part the words."""
+    rnd, docs = random.Random(6), []
+    for i in range(600):
+        words = ["".join(rnd.choices("abcdefgh", k=rnd.randrange(2, 9))) for _ in range(rnd.randrange(40, 300))]
+        if i % 12 == 0:
+            words = [w + "$$$" if rnd.random() < 1 / 3 else w for w in words]
+        docs.append((i, (" | " if i % 12 == 6 else " ").join(words)))
+    labels = [(i, int(i % 6 > 0)) for i in range(300)]
+    got = judge_quality(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    assert {r.doc_id for r in got if not r.kept} == set(range(0, 600, 6))
