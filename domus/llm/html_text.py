@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "button"}
 # Elements that continue the block they stand in.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# What a head can hold; any other element ends it, closed or not.
+HEAD_TAGS = set("base link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
 MAIN_TAGS = {"article", "main"}
@@ -28,6 +30,10 @@ ASIDE_NAMES = re.compile(
     r"(^|[\s_-])(ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|"
     r"notice|popup|promo|related|replies|reply|search|share|sharing|sidebar|social|sponsored|subscribe|widget)($|[\s_-])"
 )
+CLOSED_NAMES = re.compile(r"(^|[\s_-])(comments?|replies|reply|ads?|adverts?|advertisements?|promo|related|sponsored|widget)($|[\s_-])")
+# Content inside page furniture, and what an element can hold of it.
+ENCLOSED = 2
+NOTHING, ARTICLES, ANY = range(3)
 # Names that say which parts a page has, not what the element is.
 LAYOUT_NAMES = re.compile(r"(^|\s)(has|with|without|no|hide|show)[_-]\S*")
 # Elements around all or the main part of a page: names of furniture there are about its layout.
@@ -66,7 +72,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        # Open elements: tag, mark, whether their text is hidden, and what can still be content inside
+        # furniture: ``ANY`` in forms, ``ARTICLES`` in elements named like it, else nothing.
+        self.open: list[tuple[str, int, bool, int]] = [("", 0, False, ANY)]
         self.parts: list[str] = []
         self.links = self.link_words = 0
 
@@ -78,6 +86,9 @@ class _Blocks(HTMLParser):
         self.parts, self.link_words = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.flush()
+            self.open.pop()
         if tag == "a":
             self.links += 1
         if tag == "br":
@@ -89,14 +100,25 @@ class _Blocks(HTMLParser):
             return
         if tag in ("p", "li") and self.open[-1][0] == tag:
             self.open.pop()
-        _, mark, hidden = self.open[-1]
+        _, mark, hidden, free = self.open[-1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         names = LAYOUT_NAMES.sub(" ", names)
-        if tag in ASIDE_TAGS or (tag not in WHOLE_TAGS and ASIDE_NAMES.search(names)) or (tag == "header" and mark == 0):
+        named_aside = tag not in WHOLE_TAGS and ASIDE_NAMES.search(names)
+        named_main = tag in MAIN_TAGS or (tag not in WHOLE_TAGS and MAIN_NAMES.search(names))
+        if tag == "main":
+            mark = 1
+        elif tag == "header":
+            # The header of an article holds its title.
+            mark = mark or -1
+        elif tag in ASIDE_TAGS or named_aside:
+            enclosing = ANY if tag == "form" and not named_aside else ARTICLES if tag not in ASIDE_TAGS and not CLOSED_NAMES.search(names) else NOTHING
+            free = min(free, enclosing if mark < 1 else NOTHING)
             mark = -1
-        elif tag == "main" or (mark == 0 and (tag in MAIN_TAGS or (tag not in WHOLE_TAGS and MAIN_NAMES.search(names)))):
+        elif mark == 0 and named_main:
             mark = 1
-        self.open.append((tag, mark, hidden or tag in HIDDEN))
+        elif mark < 0 and named_main and free >= (ARTICLES if tag == "article" else ANY):
+            mark = ENCLOSED
+        self.open.append((tag, mark, hidden or tag in HIDDEN, free))
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -109,6 +131,11 @@ class _Blocks(HTMLParser):
                 del self.open[i:]
                 break
 
+    def parse_html_declaration(self, i):
+        """Declarations of unknown kinds are comments, as in browsers."""
+        unknown = self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i)
+        return self.parse_bogus_comment(i) if unknown else super().parse_html_declaration(i)
+
     def handle_data(self, data):
         if not self.open[-1][2]:
             self.parts.append(data)
@@ -122,7 +149,9 @@ def text_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.blocks
+    # An article inside furniture is a teaser, unless the page has no other content: then this encloses it all.
+    mark = -1 if any(b.mark == 1 for b in parser.blocks) else 1
+    return [b._replace(mark=mark) if b.mark == ENCLOSED else b for b in parser.blocks]
 
 
 def _features(blocks: list[Block]) -> np.ndarray:
@@ -173,10 +202,24 @@ def is_main(tree: tuple | bool, rows: np.ndarray) -> np.ndarray:
     return np.where(rows[:, f] < cut, is_main(below, rows), is_main(above, rows))
 
 
+def _between(main: np.ndarray, blocks: list[Block]) -> np.ndarray:
+    """``main`` with the unmarked blocks, such as headings, that stand between two main ones."""
+    plain = np.array([b.mark == 0 and b.linked < 0.5 for b in blocks])
+    # Runs of unmarked blocks count as one.
+    stops = np.where(main, 1, np.where(plain, 0, -1))
+    before, after = np.zeros(len(stops), int), np.zeros(len(stops), int)
+    for kept, order in ((before, range(len(stops))), (after, range(len(stops) - 1, -1, -1))):
+        last = 0
+        for i in order:
+            last = stops[i] or last
+            kept[i] = last
+    return main | (plain & (before == 1) & (after == 1))
+
+
 def main_text(html: str | None, tree: tuple | bool) -> str:
     """The main blocks of a page, one a line; empty for null and for pages without any."""
     blocks = text_blocks(html or "")
-    return "\n".join(b.text for b, main in zip(blocks, is_main(tree, _features(blocks))) if main) if blocks else ""
+    return "\n".join(b.text for b, main in zip(blocks, _between(is_main(tree, _features(blocks)), blocks)) if main) if blocks else ""
 
 
 def extract_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from domus.llm.html_text import block_tree, extract_text, main_text
 
 LONG = "words of a paragraph that goes on and on so that nobody takes it for a menu or a line of a footer"
@@ -33,6 +35,33 @@ def test_layout_names_around_the_main_text():
     assert _text(f"<div class='sidebar layout'><p>{LONG}</p><main class='search'><p>Text.</p></main></div>") == "Text."
 
 
+def test_elements_around_the_whole_page():
+    article = f"<article><h1>Head</h1><p>{LONG}</p></article>"
+    for page in (
+        f"<html><head><title>T</title><body>{article}</body>",
+        f"<head><meta charset=utf-8><p>stray</p>{article}",
+        f"<body><form id='aspnetForm'>{article}<input></form>",
+        f"<body><form id='aspnetForm'><div class='nav'>{LONG}</div><div id='content'><h1>Head</h1><p>{LONG}</p></div></form>",
+        f"<div class='site sidebar-right'>{article}<div class='footer'>{LONG}</div></div>",
+        f"<article><header class='entry-header'><h1>Head</h1></header><p>{LONG}</p></article>",
+        f"<![foo[ x ]]><![ x><!x y><!-- c -->{article}<![endif]>",
+        f"{article}<div class='sidebar'><article><p>{LONG} teaser</p></article></div>",
+    ):
+        assert _text(page).removeprefix("stray\n") == f"Head\n{LONG}", page
+
+
+def test_short_blocks_between_long_ones():
+    page = f"<div><a>Home</a></div><div><p>{LONG} 1</p><h2>Part</h2><p>Short.</p><p>{LONG} 2</p></div><div>Imprint</div><div><a>Next</a></div>"
+    assert _text(page) == f"{LONG} 1\nPart\nShort.\n{LONG} 2"
+
+
+def test_tag_soup_never_fails():
+    chance = random.Random(3)
+    parts = ["<", ">", "<!", "<![", "]]>", "<![CDATA[", "<!--", "-->", "&", "&#", "&#x110000;", "&#0;", "</", "/>", "'", '"', "=", "<p", "<head>", "<article>", "</form>", "<form>", "<script>", "text ", "<?", "<!DOCTYPE", "\x00", "é", "<a href=", "<svg>", "<title>", "<textarea>", "<plaintext>"]
+    for _ in range(5000):
+        assert isinstance(_text("".join(chance.choices(parts, k=chance.randrange(1, 25)))), str)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "x"), (2, "u", "", "x"), (None, "u", "<article>a<p>b", None), (3, "u", "<article>" + "w <i>v</i> " * 100_000, "x"), (4, "u", "<article><p>x</article></p></div>", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
