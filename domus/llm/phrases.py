@@ -4,10 +4,11 @@ Suffixes, the runs of up to five words that begin at each position, are sorted b
 quicksort, one word at a time. The partition that equals the pivot at some depth is one phrase, and its
 size is the phrase's count; partitions that are too small to hold a frequent phrase are abandoned.
 
-A phrase can only be frequent if its words and word pairs are. So these are counted first, and bit maps
-of fixed size mark the frequent ones. A suffix ends before its first infrequent pair. Suffixes that are
-left are counted within each slice of text and then dealt by their first three words, which keeps the
-continuations of a very common pair apart.
+A phrase can only be frequent if its words and word pairs are. So these are counted first, pairs by a
+short hash in packed, sorted lists, and bit maps of fixed size mark the frequent ones. A suffix ends
+before its first infrequent pair. Suffixes that are left are counted within each slice of text and then
+dealt by their first three words, which keeps the continuations of a very common pair apart. The pairs
+themselves are dealt as well.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from domus.llm.words import mix64, slices, split_words, word_hashes
@@ -24,6 +26,8 @@ from domus.llm.words import mix64, slices, split_words, word_hashes
 LONGEST = 5
 LEAD = 3
 MAP_BITS = 1 << 25
+_PAIR_BYTES = 5
+_MOST_PACKED = 4_000_000
 _BORDER = "."
 _COUNTED = "lang string, phrase string, bit long, n long"
 
@@ -38,17 +42,17 @@ def _piece_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array
     return words.codes, owner, words.distinct, word_hashes(words.distinct), langs.dictionary
 
 
-def _marked(bits: np.ndarray | None, at: np.ndarray) -> np.ndarray:
-    return np.ones(len(at), bool) if bits is None else (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
+def _marked(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
 
 
 def _bit(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(MAP_BITS)).astype(np.int64)
 
 
-def _pair_bits(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def _pair_hash(hashes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return _bit(mix64(hashes[first] * np.uint64(3) + hashes[second]))
+        return mix64(hashes[first] * np.uint64(3) + hashes[second]) & np.uint64((1 << 8 * _PAIR_BYTES) - 1)
 
 
 def _rows(langs: pa.Array, lang: np.ndarray, distinct: pa.Array, columns: list[np.ndarray], bit: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -65,31 +69,85 @@ def _count_words(part: pa.RecordBatch) -> pa.RecordBatch:
     return _rows(langs, lang, distinct, [word], _bit(hashes)[word], n)
 
 
-def _count_pairs(part: pa.RecordBatch, words: np.ndarray) -> pa.RecordBatch:
-    codes, owner, distinct, hashes, langs = _piece_words(part)
+def _pairs(part: pa.RecordBatch, words: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of frequent words, of all languages together; an upper bound is enough here."""
+    codes, _, _, hashes, _ = _piece_words(part)
     usable = _marked(words, _bit(hashes))
     usable[0] = False
     at = np.flatnonzero(usable[codes[:-1]] & usable[codes[1:]])
-    found, n = np.unique((owner[at] * len(distinct) + codes[at]) * len(distinct) + codes[at + 1], return_counts=True)
-    lead, second = np.divmod(found, len(distinct))
-    lang, first = np.divmod(lead, len(distinct))
-    return _rows(langs, lang, distinct, [first, second], _pair_bits(hashes, first, second), n)
+    return _pair_hash(hashes, codes[at], codes[at + 1])
+
+
+def _packed(hashes: np.ndarray, n: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Sorted hashes by shard, as their differences and counts. Equal bytes of all numbers lie together, so
+    that the shuffle's compression removes the empty ones."""
+    ends = np.searchsorted(hashes, np.arange(shards + 1, dtype=np.uint64) * np.uint64((1 << 8 * _PAIR_BYTES) // shards + 1))
+    numbers, packs = np.flatnonzero(np.diff(ends)), []
+    for shard in numbers:
+        own = slice(ends[shard], ends[shard + 1])
+        steps = np.diff(hashes[own], prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_PAIR_BYTES]
+        packs.append(np.column_stack((steps, n[own].astype("<u4").view(np.uint8).reshape(-1, 4))).T.tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int32)), pa.array(packs, pa.binary())], names=["shard", "pack"])
+
+
+def _unpacked(pack: bytes) -> tuple[np.ndarray, np.ndarray]:
+    columns = np.frombuffer(pack, np.uint8).reshape(_PAIR_BYTES + 4, -1)
+    steps = np.zeros((columns.shape[1], 8), np.uint8)
+    steps[:, :_PAIR_BYTES] = columns[:_PAIR_BYTES].T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64), np.ascontiguousarray(columns[_PAIR_BYTES:].T).view("<u4").ravel().astype(np.int64)
+
+
+def _frequent_pairs(source: DataFrame, words: Broadcast, least: int) -> DataFrame:
+    """The bits of all pairs that occur ``least`` times or more."""
+    shards = 8 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+        for batch in batches:
+            for part in slices(batch, "text"):
+                waiting.append(_pairs(part, words.value))
+                if sum(map(len, waiting)) > _MOST_PACKED:
+                    yield _packed(*np.unique(np.concatenate(waiting), return_counts=True), shards)
+                    waiting = []
+        if waiting:
+            yield _packed(*np.unique(np.concatenate(waiting), return_counts=True), shards)
+
+    def frequent(packs: list[bytes]) -> pa.RecordBatch:
+        hashes, n = map(np.concatenate, zip(*map(_unpacked, packs)))
+        hashes, same = np.unique(hashes, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(_bit(hashes[np.bincount(same, n) >= least]))], names=["bit"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, packs = None, []
+        for batch in batches:
+            for own, pack in zip(batch.column("shard").to_pylist(), batch.column("pack").to_pylist()):
+                if own != shard and packs:
+                    yield frequent(packs)
+                    packs = []
+                shard = own
+                packs.append(pack)
+        if packs:
+            yield frequent(packs)
+
+    return source.mapInArrow(pack, "shard int, pack binary").repartition("shard").sortWithinPartitions("shard").mapInArrow(add, "bit long")
 
 
 def _count_suffixes(part: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
     codes, owner, distinct, hashes, langs = _piece_words(part)
-    frequent = (codes[:-1] > 0) & (codes[1:] > 0) & _marked(pairs, _pair_bits(hashes, codes[:-1], codes[1:]))
+    frequent = (codes[:-1] > 0) & (codes[1:] > 0) & _marked(pairs, _bit(_pair_hash(hashes, codes[:-1], codes[1:])))
     frequent = np.concatenate((frequent, np.zeros(LONGEST, bool)))
-    at = np.flatnonzero(frequent[:-1] & frequent[1:])
-    at = at[at < len(codes)]
-    columns, going, rank = [codes[at]], np.ones(len(at), bool), owner[at] * len(distinct) + codes[at]
+    at = np.flatnonzero(frequent)
+    # Each position gives its pair, and its suffix if that is longer.
+    longer = at[frequent[at + 1]]
+    most = np.concatenate((np.full(len(at), 1), np.full(len(longer), LONGEST - 1)))
+    at = np.concatenate((at, longer))
+    columns, going, rank = [codes[at]], np.ones(len(at), bool), (owner[at] * 2 + (most > 1)) * len(distinct) + codes[at]
     for i in range(1, LONGEST):
-        going = going & frequent[at + i - 1]
+        going = going & frequent[at + i - 1] & (i <= most)
         columns.append(np.where(going, codes[np.minimum(at + i, len(codes) - 1)], -1))
         rank = np.unique(rank, return_inverse=True)[1] * (len(distinct) + 1) + columns[-1] + 1
     _, one, n = np.unique(rank, return_index=True, return_counts=True)
-    columns = [c[one] for c in columns]
-    return _rows(langs, owner[at][one], distinct, columns, np.zeros(len(one), np.int64), n)
+    return _rows(langs, owner[at][one], distinct, [c[one] for c in columns], np.zeros(len(one), np.int64), n)
 
 
 def frequent_prefixes(keys: np.ndarray, n: np.ndarray, least: int, depths: range) -> Iterator[tuple[int, int, int]]:
@@ -129,7 +187,10 @@ def _sorted_counts(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         keys[:, 0] = langs.indices.to_numpy()
         owner = np.repeat(np.arange(len(sizes)), sizes)
         keys[owner, np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1] = words.indices.to_numpy()
-        found = np.array(list(frequent_prefixes(keys, table["n"].to_numpy(), least, range(LEAD + 1, LONGEST + 2))), np.int64).reshape(-1, 3)
+        n, found = table["n"].to_numpy(), []
+        for rows, depths in ((np.flatnonzero(sizes == 2), range(3, 4)), (np.flatnonzero(sizes > 2), range(LEAD + 1, LONGEST + 2))):
+            found += [(rows[row], depth, count) for row, depth, count in frequent_prefixes(keys[rows], n[rows], least, depths)]
+        found = np.array(found, np.int64).reshape(-1, 3)
         columns = [np.where(found[:, 1] > i, keys[found[:, 0], i], -1) for i in range(1, LONGEST + 1)]
         yield _rows(langs.dictionary, keys[found[:, 0], 0], words.dictionary, columns, found[:, 1], found[:, 2])
 
@@ -164,25 +225,22 @@ def find_collocations(docs: DataFrame, *, least: int = 100, top: int = 2000, tex
     source = docs.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
     context = docs.sparkSession.sparkContext
 
-    def counted(count: Callable, bits: np.ndarray | None = None) -> DataFrame:
-        shared = None if bits is None else context.broadcast(bits)
-
+    def counted(count: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "text"):
-                    yield count(part) if shared is None else count(part, shared.value)
+                yield from map(count, slices(batch, "text"))
 
         return source.mapInArrow(run, _COUNTED)
 
     words = counted(_count_words).groupBy("lang", "phrase", "bit").agg(F.sum("n").alias("n")).checkpoint()
     totals = words.groupBy("lang").agg(F.sum("n").alias("all_words"))
     words = words.where(F.col("n") >= least)
-    pairs = counted(_count_pairs, _map_of(words)).groupBy("lang", "phrase", "bit").agg(F.sum("n").alias("n")).where(F.col("n") >= least).checkpoint()
-    suffixes = counted(_count_suffixes, _map_of(pairs)).select("lang", "phrase", "n")
+    pairs = context.broadcast(_map_of(_frequent_pairs(source, context.broadcast(_map_of(words)), least)))
+    suffixes = counted(lambda part: _count_suffixes(part, pairs.value)).select("lang", "phrase", "n")
     dealt = suffixes.repartition("lang", F.substring_index("phrase", " ", LEAD))
     longer = dealt.mapInArrow(_sorted_counts(least), _COUNTED)
     columns = ["lang", "phrase", "n"]
-    found = words.select(*columns, F.lit(1).alias("size")).union(pairs.select(*columns, F.lit(2))).union(longer.select(*columns, F.col("bit").cast("int") - 1)).checkpoint()
+    found = words.select(*columns, F.lit(1).alias("size")).union(longer.select(*columns, F.col("bit").cast("int") - 1)).checkpoint()
 
     # A phrase always has the count of a longer one if it has that of one with a single word more.
     size = F.col("size")
@@ -202,5 +260,5 @@ def find_collocations(docs: DataFrame, *, least: int = 100, top: int = 2000, tex
     best = scored.groupBy("lang", "phrase", "a", F.col("all_words").alias("n")).agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
     best = best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
