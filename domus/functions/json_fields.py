@@ -71,10 +71,12 @@ def is_single_object(stripped: Column, record: Column) -> Column:
     # "," (then the first count goes past one), so requiring both counts admits exactly one value.
     alone = F.json_array_length(F.concat(F.lit("["), neutral, F.lit("]"))) == 1
     followed = F.json_array_length(F.concat(F.lit("["), neutral, F.lit(",0]"))) == 2
-    one_value = ~needs_count | (alone & followed)
+    # Under ``when`` the counts are taken only where they are asked for. Operands of ``|`` and ``&`` that
+    # occur twice would be computed for every line beforehand, as common subexpressions.
+    one_value = F.when(needs_count, alone & followed).otherwise(True)
     # The counts also take single quotes and control characters in strings, which JSON does not.
     without_strings = F.regexp_replace(F.regexp_replace(stripped, r"\\.", ""), r'"[^"\x00-\x1F]*"', "")
-    readable = record.getField(CORRUPT).isNull() | (alone & followed & ~without_strings.rlike("[\"']"))
+    readable = F.when(record.getField(CORRUPT).isNull(), True).otherwise(alone & followed & ~without_strings.rlike("[\"']"))
     return F.coalesce(
         stripped.startswith("{")
         & stripped.endswith("}")

@@ -45,11 +45,11 @@ def scan_records(lines: DataFrame) -> DataFrame:
     stripped = lines.withColumn("_text", strip_record_text(F.col("line")))
     parsed = stripped.withColumn("_rec", parse_record(F.col("_text")))
     checked = parsed.withColumn("is_object", is_single_object(F.col("_text"), F.col("_rec")))
+    checked = checked.withColumn("_rec", F.when(F.col("is_object"), F.col("_rec")))
     fields: list[Column] = []
     for name in RAW_FIELDS:
         value = F.col("_rec").getField(name)
-        typed = json_area(value) if name == "living_area" else json_string(value)
-        fields.append(F.when(F.col("is_object"), typed).alias(name))
+        fields.append((json_area(value) if name == "living_area" else json_string(value)).alias(name))
     return computed_once(checked.select(*lines.columns, "is_object", *fields), "feed_records_scanned")
 
 
