@@ -1,8 +1,9 @@
 """Personal data in whole texts: fixed patterns, and a character tagger for what they miss.
 
-Four kinds are found: e-mail addresses, IP addresses, card numbers and phone numbers. Patterns find
-their usual forms. A bidirectional LSTM with CRF transitions, trained on invented labelled text, adds
-other forms, such as phone numbers without a country code. It reads overlapping windows; each
+Five kinds are found: e-mail addresses, IP addresses, card numbers, phone numbers and secrets, such as
+access tokens. Patterns find the usual forms of the first four. A bidirectional LSTM with CRF
+transitions, trained on invented labelled text, adds secrets and other forms, such as phone numbers
+without a country code. It reads overlapping windows; each
 character takes its tag from the window in which it is most central, and spans are put together from
 these tags over the whole text, wherever windows begin and end.
 """
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 from domus.llm.sequence_tagger import Tagger
 from domus.llm.words import slices
 
-KINDS = ("email", "ip", "card", "phone")
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 CELL, MARGIN = 32, 16
 BATCH = 1024
 
@@ -31,6 +33,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
+_SECRET_SIGNS = re.compile(r"[A-Za-z0-9_+/=-]*")
+_SECRET = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}")
 
 
 def _luhn(digits: str) -> bool:
@@ -39,7 +43,9 @@ def _luhn(digits: str) -> bool:
 
 
 def valid(kind: str, text: str) -> bool:
-    """Whether a found text can be of its kind, by its numbers."""
+    """Whether a found text can be of its kind, by its numbers, or a secret by its length and signs."""
+    if kind == "secret":
+        return bool(_SECRET.fullmatch(text))
     numbers = _DIGITS.findall(text)
     digits = "".join(numbers)
     if kind == "ip":
@@ -95,7 +101,10 @@ def _encode(text: str) -> np.ndarray:
 
 
 def _invented(random: np.random.Generator) -> tuple[str, int]:
-    """An invented text and its kind from 1 on, or 0 for text that only looks like personal data."""
+    """An invented text and its kind from 1 on, or 0 for text that only looks like personal data.
+
+    Of a text in quotation marks, only what stands between them is of the kind.
+    """
 
     def digits(n: int) -> str:
         return "".join(map(str, random.integers(0, 10, n)))
@@ -111,7 +120,9 @@ def _invented(random: np.random.Generator) -> tuple[str, int]:
         (4, lambda: f"+{digits(random.integers(1, 3))} ({digits(3)}) {digits(3)}-{digits(4)}"),
         (4, lambda: f"({digits(3)}) {digits(3)}{random.choice(['-', ' '])}{digits(4)}"),
         (4, lambda: f"0{digits(random.integers(2, 5))}{random.choice([' ', '/', '-'])}{digits(3)}{random.choice(['', ' ', '-'])}{digits(4)}"),
-        (0, lambda: f'{word()} = "{"".join(random.choice(list("0123456789abcdef"), random.integers(16, 48)))}"'),
+        (5, lambda: f'{word()} = "{"".join(random.choice(list("0123456789abcdef"), random.integers(20, 65)))}"'),
+        (5, lambda: f'{word()}: "{"".join(random.choice(list("0123456789abcdef"), random.integers(20, 65)))}"'),
+        (0, lambda: f'{word()} = "{word()}{digits(random.integers(0, 5))}"'),
         (0, lambda: f"{digits(4)}-{digits(2)}-{digits(2)}"),
         (0, lambda: f"{digits(random.integers(1, 4))}.{digits(random.integers(1, 3))}"),
         (0, lambda: digits(random.integers(1, 9))),
@@ -135,7 +146,9 @@ def trained_tagger(steps: int = 260, batch: int = 48) -> Tagger:
     for _ in range(12_000):
         if random.random() < 0.25:
             part, kind = _invented(random)
-            own += [2 * kind - 1] + [2 * kind] * (len(part) - 1) if kind else [0] * len(part)
+            before, after = (part.index('"') + 1, 1) if kind == 5 else (0, 0)
+            inner = len(part) - before - after
+            own += [0] * before + ([2 * kind - 1] + [2 * kind] * (inner - 1) if kind else [0] * inner) + [0] * after
         else:
             part = words[random.integers(len(words))]
             part = part.capitalize() if random.random() < 0.1 else part
@@ -155,8 +168,8 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list, list]]:
     """For each text the spans of the patterns, and all spans with those that the tagger adds.
 
     The tagger reads every stretch of text near a digit or an at sign that no pattern has taken, as
-    every span holds one. A span that it finds is added if its numbers fit its kind and it doesn't
-    overlap a span of the patterns.
+    every span holds one. A span that it finds is added if its text fits its kind and it doesn't overlap
+    a span of the patterns. A secret is taken whole: its span grows to all signs that a secret can have.
     """
     base, windows, places = [pattern_spans(t) for t in texts], [], []
     encoded: dict[int, np.ndarray] = {}
@@ -187,12 +200,18 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list, list]]:
         kinds = (tags + 1) // 2
         begins = (kinds > 0) & ((tags % 2 == 1) | np.append(True, (kinds[1:] != kinds[:-1]) | (at[1:] != at[:-1] + 1)))
         ends = np.append(np.flatnonzero(begins | (kinds == 0) | np.append(True, at[1:] != at[:-1] + 1)), len(at))
-        more = []
+        more, done = [], 0
         for b in np.flatnonzero(begins):
             start, end = int(at[b]), int(at[ends[np.searchsorted(ends, b, side="right")] - 1]) + 1
             kind = int(kinds[b]) - 1
+            if start < done:
+                continue
+            if KINDS[kind] == "secret":
+                start -= _SECRET_SIGNS.match(texts[i][done:start][::-1]).end()
+                end = done = _SECRET_SIGNS.match(texts[i], start).end()
             if valid(KINDS[kind], texts[i][start:end]) and not any(start < e and s < end for s, _, e in base[i]):
                 more.append((start, kind, end))
+                done = end
         found[i] = (base[i], sorted(base[i] + more))
     return found
 

@@ -15,7 +15,7 @@ from domus.llm.html_text import extract_text
 from domus.llm.language_model import judge_language
 from domus.llm.line_dedup import deduplicate_lines
 from domus.llm.near_duplicates import near_duplicates
-from domus.llm.personal_data import KINDS, find_personal_data
+from domus.llm.personal_data import PATTERN_KINDS, find_personal_data
 from domus.llm.phrases import find_collocations
 from domus.llm.pieces import PieceCodec, encode_documents
 from domus.llm.quality_rules import judge_quality
@@ -47,7 +47,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("patterns", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
 
     found = find_personal_data(read(spark, tables_dir, "documents"))
-    return found.select("doc_id", *map(count, KINDS), F.sha2(joined("patterns").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, PATTERN_KINDS), F.sha2(joined("patterns").cast("binary"), 256).alias("base_sha256"), joined("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

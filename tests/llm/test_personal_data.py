@@ -10,7 +10,7 @@ import re
 
 import numpy as np
 
-from domus.llm.personal_data import KINDS, find_personal_data, find_spans, pattern_spans, trained_tagger, valid
+from domus.llm.personal_data import PATTERN_KINDS, find_personal_data, find_spans, pattern_spans, trained_tagger, valid
 from domus.llm.sequence_tagger import Tagger
 
 PLAIN = {
@@ -26,7 +26,7 @@ def test_patterns_equal_the_plain_expressions():
     parts = ["a", "@", ".", "1", "25", "300", "+", " ", "-", "(", ")", "é", "%", "a@b.c", "1.2.3.4", "4111111111111111", "+1 (555) 123-4567", "x" * 70, "\n"]
     for _ in range(4000):
         text = "".join(rnd.choices(parts, k=rnd.randrange(14)))
-        want = [(m.start(), k, m.end()) for k, kind in enumerate(KINDS) for m in re.finditer(PLAIN[kind], text) if valid(kind, m[0])]
+        want = [(m.start(), k, m.end()) for k, kind in enumerate(PATTERN_KINDS) for m in re.finditer(PLAIN[kind], text) if valid(kind, m[0])]
         assert pattern_spans(text) == sorted(want), repr(text)
 
 
@@ -57,12 +57,23 @@ def test_the_tagger_adds_other_forms_and_leaves_clean_text_alone():
     assert [text[a:b] for a, _, b in patterns] == ["a.b@example.org"] and set(patterns) <= set(spans)
     assert {"(017) 555-7713", "0171 555 7713", "(018) 555-1234"} & {text[a:b] for a, _, b in spans}
     rnd = random.Random(3)
-    clean = [" ".join(rnd.choice(["word", "two", "1999", "2020-01-02", "v1.2", 'token = "5f367f08b1a810c7777ad785b0be42018bfcbf49"', "12:30"]) + " and" for _ in range(100)) for _ in range(50)]
+    clean = [" ".join(rnd.choice(["word", "two", "1999", "2020-01-02", "v1.2", 'name = "value2"', "12:30"]) + " and" for _ in range(100)) for _ in range(50)]
     assert sum(len(s) for _, s in find_spans(clean, trained_tagger())) == 0
 
 
+def test_secrets_are_found_whole():
+    rnd = random.Random(5)
+    for length in (24, 40, 64):
+        secrets = ["".join(rnd.choices("0123456789abcdef", k=length)) for _ in range(40)]
+        text = " and then ".join(f'some words token = "{x}"' for x in secrets)
+        patterns, spans = find_spans([text], trained_tagger())[0]
+        found = [text[a:b] for a, k, b in spans if k == len(PATTERN_KINDS)]
+        assert set(found) <= set(secrets) and len(found) >= 38 and set(patterns) <= set(spans)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, ""), (2, "", ""), (None, "é 1.2.3.4", ""), (3, "x 1.2.3.4", ""), (3, "x 1.2.3.4", ""), (4, "1" * 300_000 + "@" * 1000 + "a" * 300_000 + "@b.c", "")]
     got = sorted(((r.doc_id, [tuple(s) for s in r.patterns]) for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()), key=str)
     ip = [("ip", 2, 9)]
     assert got == sorted([(1, []), (2, []), (None, ip), (3, ip), (3, ip), (4, [("email", 301_000, 601_004)])], key=str)
+    assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
